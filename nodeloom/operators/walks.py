@@ -15,7 +15,8 @@ is the lookup side:
   only the walks. Nodes many capped lists point to (where walks pile up) are salted
   over several tasks, see ``nodeloom.operators.skew``.
 
-Lineage is cut with ``checkpoint()`` every ``checkpoint_every`` hops.
+In the shuffled form, lineage is cut with ``checkpoint()`` every ``checkpoint_every``
+hops (the broadcast form has only narrow dependencies on the checkpointed adjacency).
 
 A node2vec walk has ``walk_length + 1`` nodes (one first-order hop, then
 ``walk_length - 1`` second-order hops); a DeepWalk walk has ``walk_length`` nodes. A
@@ -41,6 +42,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes per adjacency entry (id, weight and per-row overhead) for the size check.
 ADJACENCY_ENTRY_BYTES = 24
 ADJACENCY_ROW_BYTES = 64
+WALKS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,13 @@ def _uniform(seed: int, step: int):
     return md5_uniform(draw_key(seed, "start", "walk_id", F.lit(step)))
 
 
-def _start_walks(adj: DataFrame, settings: WalkSettings) -> DataFrame:
-    """Step 1 for every node and walk id, drawn from the start node's own list."""
+def _start_walks(adj: DataFrame, settings: WalkSettings, partitions: int | None = None) -> DataFrame:
+    """Step 1 for every node and walk id, drawn from the start node's own list.
+
+    ``partitions`` spreads the start rows evenly first: a walk does far more work per
+    adjacency byte than the size-based partition coalescing assumes."""
+    if partitions:
+        adj = adj.repartition(partitions)
     rows = adj.select(F.col("node").alias("start"), "neighbor_ids", "weights", "total",
                       F.explode(F.sequence(F.lit(0), F.lit(settings.num_walks - 1))).alias("walk_id"))
     u = _uniform(settings.seed, 1)
@@ -91,6 +98,9 @@ class _Lookup:
                              F.sum(F.size("neighbor_ids")).alias("entries")).first()
         size = (stats["rows"] or 0) * ADJACENCY_ROW_BYTES + (stats["entries"] or 0) * ADJACENCY_ENTRY_BYTES
         self.broadcast = size <= settings.broadcast_bytes
+        walks_total = (stats["rows"] or 0) * settings.num_walks
+        self.partitions = max(spark.sparkContext.defaultParallelism * 2,
+                              -(-walks_total // WALKS_PER_PARTITION))
         cols = ["node", "neighbor_ids", "weights"] + ([] if second_order else ["total"])
         side = self.adj.select(*cols)
         if self.broadcast:
@@ -121,7 +131,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
     second_order = bias is not None
     adj = capped_adjacency(graph, settings.max_degree, settings.log_weight)
     lookup = _Lookup(adj, settings, second_order)
-    start = _start_walks(lookup.adj, settings)
+    start = _start_walks(lookup.adj, settings, lookup.partitions)
     walks = start.select(
         "start", "walk_id",
         F.when(F.col("next").isNotNull(), F.array("start", "next"))
@@ -144,7 +154,10 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
             F.when(nxt.isNotNull(), F.concat("path", F.array(nxt))).otherwise(F.col("path")).alias("path"),
             nxt.alias("cur"), F.col("cur").alias("prev"),
             F.col("neighbor_ids").alias("prev_neighbors"))
-        if settings.checkpoint_every > 0 and step % settings.checkpoint_every == 0 and step < hops:
+        # With a broadcast lookup every task depends only on its own start rows, so a
+        # lost task is recomputed alone; only the shuffled form has lineage to cut.
+        if (not lookup.broadcast and settings.checkpoint_every > 0
+                and step % settings.checkpoint_every == 0 and step < hops):
             walks = walks.checkpoint(eager=True)
     if hops == 0:
         walks = walks.withColumn("path", F.array("start"))
