@@ -116,3 +116,143 @@ def run_part_graph_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible DeepWalk walks over the co-order part graph, written as a table."""
     w = walks.deepwalk_walks(part_graph(spark, tables_dir))
     return write_table(w, os.path.join(output_dir(spark, "part_graph_walks"), "walks"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB). Walks are reproduced exactly with a recursive CTE: each
+# neighbour owns the interval [lo, hi) of running weight sums, and a draw takes the
+# neighbour whose interval holds u * total (the first one when the total is 0).
+
+from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES,  # noqa: E402
+                                       PART_GRAPH_EDGES_SQL, prepared_graph_ctes)
+
+
+def uniform_sql(key_sql: str) -> str:
+    """u(key): first 8 hex digits of md5(key) as an unsigned integer over 2^32."""
+    return f"(('0x' || substr(md5({key_sql}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def draw_key_sql(step_sql: str) -> str:
+    return f"('42:' || w.start || ':' || w.walk_id || ':' || {step_sql})"
+
+
+INTERVALS_CTE = """
+iv AS (SELECT src, dst, weight, rank,
+              coalesce(lag(hi) OVER (PARTITION BY src ORDER BY rank), 0.0) AS lo, hi,
+              max(hi) OVER (PARTITION BY src) AS total
+       FROM (SELECT src, dst, weight, rank,
+                    sum(weight) OVER (PARTITION BY src ORDER BY rank
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
+             FROM c) s),
+starts AS (SELECT DISTINCT src AS start FROM c),
+ids AS (SELECT start, walk_id::INT AS walk_id FROM starts, range(10) t(walk_id))"""
+
+
+def picks_sql(alias: str, u_sql: str) -> str:
+    """Join condition choosing one interval of ``alias`` for uniform ``u_sql``."""
+    return (f"(({alias}.total > 0 AND {alias}.lo <= {u_sql} * {alias}.total "
+            f"AND {u_sql} * {alias}.total < {alias}.hi) OR ({alias}.total <= 0 AND {alias}.rank = 1))")
+
+
+def deepwalk_sql(prepared_ctes: str, length: int = 10) -> str:
+    u = uniform_sql(draw_key_sql("w.n"))
+    return f"""
+WITH RECURSIVE {prepared_ctes}, {CAPPED_CTE}, {INTERVALS_CTE},
+walk(start, walk_id, n, cur, path) AS (
+  SELECT start, walk_id, 1, start, [start] FROM ids
+  UNION ALL
+  SELECT w.start, w.walk_id, w.n + 1, iv.dst, list_append(w.path, iv.dst)
+  FROM walk w JOIN iv ON iv.src = w.cur AND {picks_sql('iv', u)}
+  WHERE w.n < {length})
+SELECT start, walk_id, path FROM walk WHERE n = {length}"""
+
+
+DEEPWALK_WALKS_SQL = deepwalk_sql(EDGE_LOG_PREPARED_CTES)
+
+PART_GRAPH_WALKS_SQL = deepwalk_sql(prepared_graph_ctes("""
+    SELECT a.l_partkey::BIGINT AS src, b.l_partkey::BIGINT AS dst, a.l_quantity::DOUBLE AS weight
+    FROM lineitem a JOIN lineitem b
+      ON a.l_orderkey = b.l_orderkey AND a.l_linenumber + 1 = b.l_linenumber
+    WHERE a.l_quantity IS NOT NULL AND a.l_partkey IS NOT NULL AND b.l_partkey IS NOT NULL"""))
+
+FIRST_STEP_SQL = f"""
+WITH {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE}, {INTERVALS_CTE}
+SELECT w.start, w.walk_id, iv.dst AS next
+FROM ids w JOIN iv ON iv.src = w.start AND {picks_sql('iv', uniform_sql(draw_key_sql("1")))}"""
+
+# Second-order intervals for every capped edge prev -> cur (the only edges walks take),
+# with p = 0.5 and q = 2.
+SECOND_ORDER_CTE = """
+bw AS (SELECT e.src AS prev, a.src AS cur, a.dst, a.rank,
+              CASE WHEN a.dst = e.src THEN a.weight / 0.5
+                   WHEN pc.dst IS NOT NULL THEN a.weight ELSE a.weight / 2.0 END AS weight
+       FROM c e JOIN c a ON a.src = e.dst
+       LEFT JOIN c pc ON pc.src = e.src AND pc.dst = a.dst),
+iv2 AS (SELECT prev, cur, dst, rank,
+               coalesce(lag(hi) OVER (PARTITION BY prev, cur ORDER BY rank), 0.0) AS lo, hi,
+               max(hi) OVER (PARTITION BY prev, cur) AS total
+        FROM (SELECT prev, cur, dst, rank,
+                     sum(weight) OVER (PARTITION BY prev, cur ORDER BY rank
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
+              FROM bw) s)"""
+
+NODE2VEC_WALKS_SQL = f"""
+WITH RECURSIVE {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE}, {INTERVALS_CTE}, {SECOND_ORDER_CTE},
+walk(start, walk_id, n, prev, cur, path) AS (
+  SELECT w.start, w.walk_id, 2, w.start, iv.dst, [w.start, iv.dst]
+  FROM ids w JOIN iv ON iv.src = w.start AND {picks_sql('iv', uniform_sql(draw_key_sql("1")))}
+  UNION ALL
+  SELECT w.start, w.walk_id, w.n + 1, w.cur, iv2.dst, list_append(w.path, iv2.dst)
+  FROM walk w JOIN iv2 ON iv2.prev = w.prev AND iv2.cur = w.cur
+   AND {picks_sql('iv2', uniform_sql(draw_key_sql("w.n")))}
+  WHERE w.n < 11)
+SELECT start, walk_id, path FROM walk WHERE n = 11"""
+
+WALK_CORPUS_SQL = f"""
+WITH d AS ({DEEPWALK_WALKS_SQL})
+SELECT start, walk_id, path::VARCHAR[] AS sequence FROM d"""
+
+CORPUS_VOCABULARY_SQL = f"""
+WITH d AS ({DEEPWALK_WALKS_SQL})
+SELECT word, count(*) AS occurrences FROM (SELECT unnest(path)::VARCHAR AS word FROM d) t
+GROUP BY word HAVING count(*) >= 2"""
+
+WALK_PAIR_COUNTS_SQL = f"""
+WITH d AS ({DEEPWALK_WALKS_SQL}),
+t AS (SELECT start, walk_id, unnest(path)::VARCHAR AS tok, generate_subscripts(path, 1) AS i FROM d)
+SELECT a.tok AS center, b.tok AS context, count(*) AS pairs
+FROM t a JOIN t b ON a.start = b.start AND a.walk_id = b.walk_id
+ AND a.i <> b.i AND abs(a.i - b.i) <= 5
+GROUP BY 1, 2"""
+
+NODE_TRANSITIONS_SQL = f"""
+WITH {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE},
+t AS (SELECT src, dst, weight, rank, sum(weight) OVER (PARTITION BY src) AS total FROM c)
+SELECT src, dst, CASE WHEN total > 0 THEN weight / total WHEN rank = 1 THEN 1.0 ELSE 0.0 END AS prob
+FROM t"""
+
+WALK_HOP_AUDIT_SQL = f"""
+WITH d AS ({DEEPWALK_WALKS_SQL}),
+nt AS ({NODE_TRANSITIONS_SQL}),
+h AS (SELECT unnest(path[1:len(path) - 1]) AS cur, unnest(path[2:len(path)]) AS next FROM d),
+hc AS (SELECT cur, next, count(*) AS hops FROM h GROUP BY 1, 2),
+lc AS (SELECT cur, sum(hops) AS from_cur FROM hc GROUP BY 1)
+SELECT nt.src AS cur, nt.dst AS next, coalesce(hc.hops, 0) AS hops,
+       coalesce(lc.from_cur, 0)::BIGINT AS from_cur, nt.prob
+FROM nt LEFT JOIN hc ON hc.cur = nt.src AND hc.next = nt.dst LEFT JOIN lc ON lc.cur = nt.src"""
+
+EDGE_TRANSITIONS_SQL = f"""
+WITH {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE},
+bw AS (SELECT e.src AS prev, a.src AS cur, a.dst AS next, a.rank,
+              CASE WHEN a.dst = e.src THEN a.weight / 0.5
+                   WHEN pc.dst IS NOT NULL THEN a.weight ELSE a.weight / 2.0 END AS w
+       FROM p e JOIN c a ON a.src = e.dst
+       LEFT JOIN c pc ON pc.src = e.src AND pc.dst = a.dst),
+t AS (SELECT *, sum(w) OVER (PARTITION BY prev, cur) AS total FROM bw)
+SELECT prev, cur, next, CASE WHEN total > 0 THEN w / total WHEN rank = 1 THEN 1.0 ELSE 0.0 END AS prob
+FROM t"""
+
+TRANSITION_MODEL_SQL = f"""
+WITH a AS ({NODE_TRANSITIONS_SQL}), b AS ({EDGE_TRANSITIONS_SQL})
+SELECT NULL::BIGINT AS prev, src AS cur, dst AS next, prob FROM a
+UNION ALL SELECT prev, cur, next, prob FROM b"""

@@ -52,15 +52,29 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff_rows(spark_df, sql: str, folder: str, places: int = 6) -> dict:
-    """Compare as multisets after rounding doubles; return a small report."""
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def diff_rows(spark_df, sql: str, folder: str, places: int = 6, tol: float = 1e-9) -> dict:
+    """Compare as multisets after rounding doubles to ``places``; rows that differ only
+    by rounding at the last place (values within ``tol``) are paired up too."""
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(sql, folder)
     s = Counter(normalise(r, places) for r in s_rows)
     d = Counter(normalise(r, places) for r in d_rows)
-    only_s = list((s - d).elements())[:5]
-    only_d = list((d - s).elements())[:5]
+    only_s = sorted((s - d).elements(), key=repr)
+    only_d = sorted((d - s).elements(), key=repr)
+    if only_s and len(only_s) == len(only_d):
+        raw_s = sorted((normalise(r, 15) for r in s_rows if normalise(r, places) in set(only_s)), key=repr)
+        raw_d = sorted((normalise(r, 15) for r in d_rows if normalise(r, places) in set(only_d)), key=repr)
+        if len(raw_s) == len(raw_d) and all(_close(a, b, tol) for a, b in zip(raw_s, raw_d)):
+            only_s, only_d = [], []
     return {"columns_match": s_cols == d_cols, "spark_columns": s_cols, "sql_columns": d_cols,
-            "spark_rows": sum(s.values()), "sql_rows": sum(d.values()),
-            "only_spark": only_s, "only_sql": only_d,
-            "equal": s_cols == d_cols and s == d}
+            "spark_rows": len(s_rows), "sql_rows": len(d_rows),
+            "only_spark": only_s[:5], "only_sql": only_d[:5],
+            "equal": s_cols == d_cols and not only_s and not only_d}
