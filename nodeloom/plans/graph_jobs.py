@@ -270,6 +270,10 @@ WITH {EDGE_LOG_PREPARED_CTES},
 d AS (SELECT src, count(*) AS degree FROM p GROUP BY src)
 SELECT degree, count(*) AS nodes FROM d GROUP BY degree"""
 
+NODE_DEGREE_TOTALS_SQL = f"""
+WITH {EDGE_LOG_PREPARED_CTES}
+SELECT src AS node, count(*) AS degree, sum(weight) AS weighted_degree FROM p GROUP BY src"""
+
 TOP_HUBS_SQL = f"""
 WITH {EDGE_LOG_PREPARED_CTES},
 d AS (SELECT src AS node, count(*) AS degree, sum(weight) AS weighted_degree FROM p GROUP BY src)
