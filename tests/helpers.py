@@ -14,8 +14,12 @@ import duckdb
 
 def tables_dir(scale: str) -> str:
     """Folder of one scale's tables, under the folder named by TEST_DATA_DIR."""
+    import pytest
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+    folder = os.path.join(root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
