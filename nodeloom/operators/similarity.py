@@ -25,7 +25,7 @@ from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegerType, Lon
 
 from nodeloom.functions.columns import dot, l2_norm
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 4096
 SCORE_DECIMALS = 12
 
 
@@ -70,7 +70,11 @@ def _scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def _block_topk(qids: np.ndarray, q: np.ndarray, cids: np.ndarray, c: np.ndarray, k: int,
                 exclude_same_id: bool):
-    """Best ``k`` candidates per query in one block pair, ties by id."""
+    """Best ``k`` candidates per query in one block pair, ties by id.
+
+    Rows are handled together: ``argpartition`` finds each row's k best, and a row is
+    re-ranked over all its columns only when other entries tie with its k-th best
+    score (for example a zero query, which ties everything)."""
     s = _scores(q, c)
     key = np.round(s, SCORE_DECIMALS)
     if exclude_same_id:
@@ -79,28 +83,32 @@ def _block_topk(qids: np.ndarray, q: np.ndarray, cids: np.ndarray, c: np.ndarray
             j = pos.get(qid)
             if j is not None:
                 key[i, j] = -np.inf
-    id_rank = np.empty(len(cids), dtype=np.int64)
-    id_rank[np.argsort(cids, kind="stable")] = np.arange(len(cids))
-    n = len(cids)
-    out_q, out_c, out_s, out_k = [], [], [], []
-    for i in range(len(qids)):
-        row = key[i]
-        if n > k:
-            kth = np.partition(row, n - k)[n - k]
-            cand = np.flatnonzero(row >= kth)
-        else:
-            cand = np.arange(n)
-        cand = cand[np.isfinite(row[cand])]
-        order = np.lexsort((id_rank[cand], -row[cand]))[:k]
-        chosen = cand[order]
-        out_q.append(np.repeat(qids[i:i + 1], len(chosen)))
-        out_c.append(cids[chosen])
-        out_s.append(s[i, chosen])
-        out_k.append(row[chosen])
-    if not out_q:
+    m, n = key.shape
+    id_rank = np.empty(n, dtype=np.int64)
+    id_rank[np.argsort(cids, kind="stable")] = np.arange(n)
+    kk = min(k, n)
+    if kk == 0:
         return [], [], [], []
-    return (np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_s),
-            np.concatenate(out_k))
+    if n > kk:
+        top = np.argpartition(-key, kk - 1, axis=1)[:, :kk]
+    else:
+        top = np.tile(np.arange(n), (m, 1))
+    rows = np.arange(m)[:, None]
+    top_keys = key[rows, top]
+    order = np.lexsort((id_rank[top], -top_keys), axis=1)
+    top = np.take_along_axis(top, order, axis=1)
+    if n > kk:
+        kth = key[rows[:, 0], top[:, -1]]
+        ties = np.flatnonzero((key >= kth[:, None]).sum(axis=1) > kk)
+        for i in ties:
+            cand = np.flatnonzero(key[i] >= kth[i])
+            chosen = cand[np.lexsort((id_rank[cand], -key[i, cand]))[:kk]]
+            top[i] = chosen
+    flat_rows = np.repeat(np.arange(m), kk)
+    flat_cols = top.reshape(-1)
+    keep = np.isfinite(key[flat_rows, flat_cols])
+    flat_rows, flat_cols = flat_rows[keep], flat_cols[keep]
+    return qids[flat_rows], cids[flat_cols], s[flat_rows, flat_cols], key[flat_rows, flat_cols]
 
 
 def _id_type(df: DataFrame, col: str) -> DataType:

@@ -55,6 +55,23 @@ def draw_index(weights: Column, total: Column, u: Column) -> Column:
     return F.when(total > F.lit(0.0), idx).otherwise(F.lit(0))
 
 
+def running_sums(weights: Column) -> Column:
+    """Running sums of a weight list in list order (computed once per node)."""
+    return F.transform(weights, lambda w, i: F.aggregate(F.slice(weights, 1, i + 1), F.lit(0.0),
+                                                         lambda a, x: a + x))
+
+
+def draw_from_negated_sums(neg_sums: Column, total: Column, u: Column) -> Column:
+    """The same index as ``draw_index``, from precomputed negated running sums and
+    without a per-entry lambda: placing ``-t`` among the negated sums by a native sort,
+    its position counts the running sums above ``t``. Everything here is compiled by
+    whole-stage code generation."""
+    neg_t = -(u * total)
+    placed = F.array_position(F.sort_array(F.concat(neg_sums, F.array(neg_t))), neg_t)
+    above = (placed - 1).cast("int")
+    return F.when(total > F.lit(0.0), F.size(neg_sums) - above).otherwise(F.lit(0))
+
+
 def probabilities(weights: Column, total: Column) -> Column:
     """Each weight over the total; with a zero total the first entry gets 1."""
     return F.when(total > F.lit(0.0),

@@ -35,7 +35,8 @@ from nodeloom.functions.columns import draw_key, md5_uniform
 from nodeloom.operators import skew
 from nodeloom.operators.adjacency import DEFAULT_MAX_DEGREE
 from nodeloom.operators.transitions import (array_total, biased_weights, capped_adjacency,
-                                            draw_index, validate_bias)
+                                            draw_from_negated_sums, draw_index, running_sums,
+                                            validate_bias)
 from nodeloom.session import checkpoint_dir
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -72,10 +73,10 @@ def _start_walks(adj: DataFrame, settings: WalkSettings, partitions: int | None
     adjacency byte than the size-based partition coalescing assumes."""
     if partitions:
         adj = adj.repartition(partitions)
-    rows = adj.select(F.col("node").alias("start"), "neighbor_ids", "weights", "total",
+    rows = adj.select(F.col("node").alias("start"), "neighbor_ids", "neg_sums", "total",
                       F.explode(F.sequence(F.lit(0), F.lit(settings.num_walks - 1))).alias("walk_id"))
     u = _uniform(settings.seed, 1)
-    nxt = F.get(F.col("neighbor_ids"), draw_index(F.col("weights"), F.col("total"), u))
+    nxt = F.get(F.col("neighbor_ids"), draw_from_negated_sums(F.col("neg_sums"), F.col("total"), u))
     return rows.select("start", F.col("walk_id").cast("int").alias("walk_id"),
                        nxt.alias("next"), F.col("neighbor_ids"))
 
@@ -83,10 +84,15 @@ def _start_walks(adj: DataFrame, settings: WalkSettings, partitions: int | None
 def first_step(graph: DataFrame, settings: WalkSettings = WalkSettings()) -> DataFrame:
     """One first-order hop from every node, for each walk id: ``start, walk_id, next``."""
     settings.validate()
-    adj = capped_adjacency(graph, settings.max_degree, settings.log_weight)
+    adj = _with_negated_sums(capped_adjacency(graph, settings.max_degree, settings.log_weight))
     return _start_walks(adj, settings).select("start", "walk_id", "next")
 
 
+def _with_negated_sums(adj: DataFrame) -> DataFrame:
+    """Adjacency plus the negated running sums of its weights, for lambda-free draws."""
+    return adj.withColumn("neg_sums", F.transform(running_sums(F.col("weights")), lambda c: -c))
+
+
 class _Lookup:
     """The adjacency as the lookup side of every hop: broadcast or pre-partitioned."""
 
@@ -101,7 +107,7 @@ class _Lookup:
         walks_total = (stats["rows"] or 0) * settings.num_walks
         self.partitions = max(spark.sparkContext.defaultParallelism * 2,
                               -(-walks_total // WALKS_PER_PARTITION))
-        cols = ["node", "neighbor_ids", "weights"] + ([] if second_order else ["total"])
+        cols = ["node", "neighbor_ids"] + (["weights"] if second_order else ["neg_sums", "total"])
         side = self.adj.select(*cols)
         if self.broadcast:
             self.side = side
@@ -129,7 +135,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
                bias: tuple[float, float] | None) -> DataFrame:
     settings.validate()
     second_order = bias is not None
-    adj = capped_adjacency(graph, settings.max_degree, settings.log_weight)
+    adj = _with_negated_sums(capped_adjacency(graph, settings.max_degree, settings.log_weight))
     lookup = _Lookup(adj, settings, second_order)
     start = _start_walks(lookup.adj, settings, lookup.partitions)
     walks = start.select(
@@ -147,7 +153,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
                                                    F.col("prev"), F.col("prev_neighbors"), p, q))
             idx = draw_index(F.col("_bw"), array_total(F.col("_bw")), u)
         else:
-            idx = draw_index(F.col("weights"), F.col("total"), u)
+            idx = draw_from_negated_sums(F.col("neg_sums"), F.col("total"), u)
         nxt = F.get(F.col("neighbor_ids"), idx)
         walks = j.select(
             "start", "walk_id",
