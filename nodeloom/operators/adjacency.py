@@ -128,3 +128,17 @@ def transition_state_size(capped: DataFrame) -> DataFrame:
             .select("cur", F.coalesce("in_edges", F.lit(0)).cast("bigint").alias("in_edges"),
                     "out_len",
                     (F.coalesce("in_edges", F.lit(0)) * F.col("out_len")).cast("bigint").alias("states")))
+
+
+def capped_weight_share(graph: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE) -> DataFrame:
+    """Per node: ``degree``, ``kept`` (capped list length), ``weight`` (prepared
+    weighted degree), ``kept_weight`` and ``share = kept_weight / weight`` (null when the
+    weight is 0): how much of each node's weight the walkers can still see."""
+    total = graph.groupBy(F.col("src").alias("node")).agg(
+        F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("weight"))
+    kept = cap_degree(graph, max_degree).groupBy(F.col("src").alias("node")).agg(
+        F.count(F.lit(1)).alias("kept"), F.sum("weight").alias("kept_weight"))
+    return (total.join(kept, "node")
+            .select("node", F.col("degree").cast("bigint"), F.col("kept").cast("bigint"), "weight",
+                    "kept_weight",
+                    F.when(F.col("weight") > 0, F.col("kept_weight") / F.col("weight")).alias("share")))

@@ -99,6 +99,11 @@ def run_transition_state_size(spark: SparkSession, tables_dir: str) -> DataFrame
     return adjacency.transition_state_size(adjacency.cap_degree(prepared_edge_log(spark, tables_dir)))
 
 
+def run_capped_weight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each node's prepared weight survives the degree cap of 30."""
+    return adjacency.capped_weight_share(prepared_edge_log(spark, tables_dir))
+
+
 def run_merge_edge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One prepared graph from good landed lines and valid edge-log rows."""
     good, _ = edge_text.read_edge_list(edge_lines_table(spark, tables_dir))
@@ -223,6 +228,14 @@ l AS (SELECT src AS node, list(dst ORDER BY rank) AS ids FROM c GROUP BY src)
 SELECT p.src, p.dst, ls.ids AS src_neighbors, ld.ids AS dst_neighbors
 FROM p JOIN l ls ON ls.node = p.src JOIN l ld ON ld.node = p.dst"""
 
+CAPPED_WEIGHT_SHARE_SQL = f"""
+WITH {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE},
+t AS (SELECT src AS node, count(*) AS degree, sum(weight) AS weight FROM p GROUP BY src),
+k AS (SELECT src AS node, count(*) AS kept, sum(weight) AS kept_weight FROM c GROUP BY src)
+SELECT node, degree, kept, weight, kept_weight,
+       CASE WHEN weight > 0 THEN kept_weight / weight END AS share
+FROM t JOIN k USING (node)"""
+
 ONE_WAY_AFTER_CAP_SQL = f"""
 WITH {EDGE_LOG_PREPARED_CTES}, {CAPPED_CTE}
 SELECT c.src, c.dst, c.weight FROM c

@@ -96,6 +96,26 @@ def run_walk_hop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_hop_audit(walks.deepwalk_walks(graph), transitions.node_transitions(graph))
 
 
+def walk_visit_counts(walk_paths: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most visited nodes over all walk positions: ``rank, node, visits,
+    share`` (of all positions). These are the keys a walk hop's join must spread."""
+    from nodeloom.operators.stats import with_scalars
+    from pyspark.sql import Window
+    visits = walk_paths.select(F.explode("path").alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("visits"))
+    total = visits.agg(F.sum("visits").alias("_all"))
+    top = visits.orderBy(F.desc("visits"), F.asc("node")).limit(n)
+    w = Window.orderBy(F.desc("visits"), F.asc("node"))
+    return with_scalars(top, total).select(
+        F.row_number().over(w).cast("int").alias("rank"), "node", F.col("visits").cast("bigint"),
+        (F.col("visits") / F.col("_all")).alias("share"))
+
+
+def run_walk_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nodes the DeepWalk walks over the edge log visit most."""
+    return walk_visit_counts(walks.deepwalk_walks(prepared_edge_log(spark, tables_dir)))
+
+
 def run_train_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skip-gram vectors (size 64, window 5, one iteration, min count 2) of the edge
     log's DeepWalk corpus, written as ``word, vector``."""
@@ -252,6 +272,13 @@ t AS (SELECT *, sum(w) OVER (PARTITION BY prev, cur) AS total FROM bw)
 SELECT prev, cur, next, CASE WHEN total > 0 THEN w / total WHEN rank = 1 THEN 1.0 ELSE 0.0 END AS prob
 FROM t"""
 
+WALK_VISIT_COUNTS_SQL = f"""
+WITH d AS ({DEEPWALK_WALKS_SQL}),
+v AS (SELECT node, count(*) AS visits FROM (SELECT unnest(path) AS node FROM d) x GROUP BY node),
+t AS (SELECT sum(visits) AS total FROM v)
+SELECT (row_number() OVER (ORDER BY visits DESC, node))::INT AS rank, node, visits, visits / t.total AS share
+FROM v, t ORDER BY visits DESC, node LIMIT 20"""
+
 TRANSITION_MODEL_SQL = f"""
 WITH a AS ({NODE_TRANSITIONS_SQL}), b AS ({EDGE_TRANSITIONS_SQL})
 SELECT NULL::BIGINT AS prev, src AS cur, dst AS next, prob FROM a
