@@ -68,23 +68,25 @@ def node_degrees_of(graph: DataFrame) -> DataFrame:
 
 
 def edge_triplets(graph: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE,
-                  rows_per_replica: int = skew.DEFAULT_ROWS_PER_REPLICA) -> DataFrame:
+                  rows_per_replica: int = skew.DEFAULT_ROWS_PER_REPLICA,
+                  broadcast_bytes: int = skew.DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every prepared edge (including those the cap removed) with both endpoints'
     capped neighbour lists: ``src, dst, src_neighbors, dst_neighbors``.
 
-    Both lookups are keyed by a node, and a hub is an endpoint of a large share of the
-    edges, so hub keys are salted across tasks.
+    Both lookups are keyed by a node. The capped lists are broadcast when their
+    measured size allows; otherwise hub keys (an endpoint of a large share of the edges)
+    are salted across tasks.
     """
-    adj = adjacency_lists(graph, max_degree).select("node", "neighbor_ids")
-    hot = skew.hot_keys(graph, "src", rows_per_replica=rows_per_replica)
+    adj = skew.materialize(adjacency_lists(graph, max_degree).select("node", "neighbor_ids"))
     edges = graph.select("src", "dst")
-    with_src = skew.salted_lookup_join(
+    with_src = skew.lookup_join(
         edges, "src", adj.withColumnRenamed("neighbor_ids", "src_neighbors"), "node",
-        hot, salt_from=["src", "dst"]).drop("node")
-    hot_dst = hot.withColumnRenamed("src", "dst")
-    both = skew.salted_lookup_join(
+        salt_from=["src", "dst"], broadcast_bytes=broadcast_bytes,
+        rows_per_replica=rows_per_replica).drop("node")
+    both = skew.lookup_join(
         with_src, "dst", adj.withColumnRenamed("neighbor_ids", "dst_neighbors"), "node",
-        hot_dst, salt_from=["src", "dst"]).drop("node")
+        salt_from=["src", "dst"], broadcast_bytes=broadcast_bytes,
+        rows_per_replica=rows_per_replica).drop("node")
     return both.select("src", "dst", "src_neighbors", "dst_neighbors")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_REPLICA = 1_000_000
 DEFAULT_MAX_REPLICAS = 512
 DEFAULT_MAX_HOT_KEYS = 10_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str,
@@ -35,10 +36,12 @@ def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str,
     """
     replicas = F.least(F.lit(max_replicas),
                        F.ceil(F.col(count_col) / F.lit(float(rows_per_replica)))).cast("int")
-    return (counts.where(F.col(count_col) >= F.lit(rows_per_replica))
-            .orderBy(F.desc(count_col), F.asc(key))
-            .limit(max_keys)
-            .select(F.col(key), F.greatest(replicas, F.lit(2)).alias("_replicas")))
+    hot = (counts.where(F.col(count_col) >= F.lit(rows_per_replica))
+           .orderBy(F.desc(count_col), F.asc(key))
+           .limit(max_keys)
+           .select(F.col(key), F.greatest(replicas, F.lit(2)).alias("_replicas")))
+    # Computed once and reused by every join that salts with it.
+    return materialize(hot)
 
 
 def hot_keys(df: DataFrame, key: str, weight: Column | None = None,
@@ -77,3 +80,48 @@ def salted_lookup_join(big: DataFrame, big_key: str, lookup: DataFrame, lookup_k
     lk = replicate_lookup(lookup, lookup_key, hot)
     cond = (b[big_key] == lk[lookup_key]) & (b["_salt"] == lk["_salt"])
     return b.join(lk, cond, how).drop(b["_salt"]).drop(lk["_salt"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``spark.sql.shuffle.partitions`` partitions, for stages
+    whose per-row work (list expansion, per-entry expressions) is far heavier than their
+    input bytes suggest; size-based partition coalescing would otherwise leave a handful
+    of tasks."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder (a reliable checkpoint), so that
+    measuring it and then joining it does not compute it twice."""
+    from nodeloom.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Measured size of a lookup table: one aggregation counting rows and array
+    entries, at 8 bytes per scalar or entry plus a per-row overhead."""
+    from pyspark.sql.types import ArrayType
+    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    scalars = len(df.schema.fields) - len(arrays)
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.sum(F.coalesce(F.size(F.col(c)), F.lit(0))).alias(f"_e{i}") for i, c in enumerate(arrays)]
+    row = df.agg(*aggs).first()
+    entries = sum((row[f"_e{i}"] or 0) for i in range(len(arrays)))
+    return int((row["_rows"] or 0) * (32 + 8 * scalars) + entries * 8)
+
+
+def lookup_join(big: DataFrame, big_key: str, lookup: DataFrame, lookup_key: str,
+                salt_from: list[str], how: str = "inner",
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                rows_per_replica: int = DEFAULT_ROWS_PER_REPLICA,
+                hot: DataFrame | None = None) -> DataFrame:
+    """Join ``big`` to a one-row-per-key ``lookup``: broadcast when the lookup's
+    measured size is at most ``broadcast_bytes``, otherwise a shuffle join with hot
+    keys of ``big`` salted (``hot`` may be given, else it is counted from ``big``)."""
+    if estimated_bytes(lookup) <= broadcast_bytes:
+        return big.join(F.broadcast(lookup), big[big_key] == lookup[lookup_key], how)
+    if hot is None:
+        hot = hot_keys(big, big_key, rows_per_replica=rows_per_replica)
+    return salted_lookup_join(big, big_key, lookup, lookup_key, hot, salt_from, how)

@@ -99,22 +99,26 @@ def node_transitions(graph: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE,
 
 def edge_transitions(graph: DataFrame, p: float = 1.0, q: float = 1.0,
                      max_degree: int = DEFAULT_MAX_DEGREE, log_weight: bool = False,
-                     rows_per_replica: int = skew.DEFAULT_ROWS_PER_REPLICA) -> DataFrame:
+                     rows_per_replica: int = skew.DEFAULT_ROWS_PER_REPLICA,
+                     broadcast_bytes: int = skew.DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Second-order probabilities for every prepared edge ``prev -> cur`` (including
-    edges the cap removed) and every ``next`` in ``cur``'s capped list."""
+    edges the cap removed) and every ``next`` in ``cur``'s capped list.
+
+    The capped lists are looked up twice per edge (for ``cur`` and for ``prev``); they
+    are broadcast when their measured size allows, otherwise hub keys are salted."""
     validate_bias(p, q)
-    adj = capped_adjacency(graph, max_degree, log_weight)
-    edges = graph.select(F.col("src").alias("prev"), F.col("dst").alias("cur"))
-    hot = skew.hot_keys(graph, "src", rows_per_replica=rows_per_replica)
+    adj = skew.materialize(capped_adjacency(graph, max_degree, log_weight)
+                           .select("node", "neighbor_ids", "weights"))
+    edges = skew.spread(graph.select(F.col("src").alias("prev"), F.col("dst").alias("cur")))
     cur_side = adj.select(F.col("node").alias("cur_node"), "neighbor_ids", "weights")
-    with_cur = skew.salted_lookup_join(edges, "cur", cur_side, "cur_node",
-                                       hot.withColumnRenamed("src", "cur"),
-                                       salt_from=["prev", "cur"]).drop("cur_node")
+    with_cur = skew.lookup_join(edges, "cur", cur_side, "cur_node", salt_from=["prev", "cur"],
+                                broadcast_bytes=broadcast_bytes,
+                                rows_per_replica=rows_per_replica).drop("cur_node")
     prev_side = adj.select(F.col("node").alias("prev_node"),
                            F.col("neighbor_ids").alias("prev_neighbors"))
-    both = skew.salted_lookup_join(with_cur, "prev", prev_side, "prev_node",
-                                   hot.withColumnRenamed("src", "prev"),
-                                   salt_from=["prev", "cur"], how="left").drop("prev_node")
+    both = skew.lookup_join(with_cur, "prev", prev_side, "prev_node", salt_from=["prev", "cur"],
+                            how="left", broadcast_bytes=broadcast_bytes,
+                            rows_per_replica=rows_per_replica).drop("prev_node")
     prev_list = F.coalesce(F.col("prev_neighbors"), F.array().cast("array<bigint>"))
     bw = both.select("prev", "cur", "neighbor_ids",
                      biased_weights(F.col("neighbor_ids"), F.col("weights"), F.col("prev"),

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +122,11 @@ class _Lookup:
                                                  rows_per_replica=settings.rows_per_replica)
             parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
             salted = skew.replicate_lookup(side, "node", self.hot).withColumnRenamed("_salt", "_asalt")
-            self.side = salted.repartition(parts, "node", "_asalt").checkpoint(eager=True)
+            # Partitioned once by (node, salt) and kept on the executors (the reliable
+            # checkpoint of the adjacency above is its lineage): every hop then shuffles
+            # only the walks to match this partitioning.
+            self.side = salted.repartition(parts, "node", "_asalt").persist(StorageLevel.MEMORY_AND_DISK)
+            self.side.count()
 
     def join(self, walks: DataFrame) -> DataFrame:
         if self.broadcast:
