@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from nodeloom.operators import embeddings, sampling, transitions, walks
 from nodeloom.operators.edges import prepare_graph
-from nodeloom.plans.graph_jobs import prepared_edge_log
+from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES, prepared_edge_log,
+                                       prepared_graph_ctes)
 from nodeloom.plans.pipeline import TrainSettings, default_train_partitions
 from nodeloom.session import output_dir, read_table, write_table
 from nodeloom.sources.orders import co_order_edges
@@ -143,8 +144,6 @@ def run_part_graph_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # neighbour owns the interval [lo, hi) of running weight sums, and a draw takes the
 # neighbour whose interval holds u * total (the first one when the total is 0).
 
-from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES,  # noqa: E402
-                                       PART_GRAPH_EDGES_SQL, prepared_graph_ctes)
 
 
 def uniform_sql(key_sql: str) -> str:

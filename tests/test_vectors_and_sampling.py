@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from nodeloom.operators import sampling, similarity
 from nodeloom.sources import vectors as vsrc
