@@ -91,6 +91,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over at least the cluster's default parallelism when its input has
+    fewer partitions (a few large files); inputs that already have enough partitions
+    are left as they are, so large scans are never reshuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder (a reliable checkpoint), so that
     measuring it and then joining it does not compute it twice."""

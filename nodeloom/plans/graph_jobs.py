@@ -33,9 +33,8 @@ def run_read_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed edge lines into the typed edge table; bad lines go to a quarantine
     table with their reason."""
     out = output_dir(spark, "read_edge_list")
-    good, bad = edge_text.read_edge_list(edge_lines_table(spark, tables_dir))
-    write_table(bad, os.path.join(out, "quarantine"))
-    return write_table(good, os.path.join(out, "edges"))
+    return edge_text.write_edge_list(edge_lines_table(spark, tables_dir),
+                                     os.path.join(out, "edges"), os.path.join(out, "quarantine"))
 
 
 def run_edge_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
