@@ -13,6 +13,7 @@ from nodeloom.functions.columns import is_valid_edge
 from nodeloom.operators.adjacency import (DEFAULT_MAX_DEGREE, cap_degree, cap_tie_nodes,
                                           node_degrees_of, one_way_after_cap)
 from nodeloom.operators.edges import both_directions, prepare_graph, valid_non_loop
+from nodeloom.operators.skew import materialize
 
 
 def with_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def graph_profile(edges: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE) -> Dat
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(~valid, F.lit(1))).alias("invalid_rows"),
         F.count(F.when(valid & (F.col("src") == F.col("dst")), F.lit(1))).alias("self_loops"))
-    graph = prepare_graph(edges)
+    # The prepared graph and its capped form are each read several times below.
+    graph = materialize(prepare_graph(edges))
     dist = degree_distribution(graph)
     w = Window.orderBy("degree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = dist.withColumn("_cum", F.sum("nodes").over(w)).withColumn(
@@ -90,7 +92,7 @@ def graph_profile(edges: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE) -> Dat
         F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("degree"))).alias("median_degree"),
         F.max("degree").alias("max_degree"),
         (F.sum(F.col("degree") * F.col("nodes")) / 2).cast("bigint").alias("pairs"))
-    capped = cap_degree(graph, max_degree)
+    capped = materialize(cap_degree(graph, max_degree))
     capped_n = capped.agg(F.count(F.lit(1)).alias("capped_edges"))
     ties = cap_tie_nodes(graph, max_degree).agg(F.count(F.lit(1)).alias("tie_nodes"))
     one_way = one_way_after_cap(capped).agg(F.count(F.lit(1)).alias("one_way_edges"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodeloom.operators import adjacency, edges as edge_ops, stats
+from nodeloom.operators import adjacency, edges as edge_ops, skew, stats
 from nodeloom.session import output_dir, read_table, table_path, write_table
 from nodeloom.sources import edge_log, edge_text, orders
 
@@ -25,6 +25,13 @@ def prepared_edge_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edge_ops.prepare_graph(edge_log_table(spark, tables_dir))
 
 
+def shared_prepared_edge_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared graph written once to the shared checkpoint folder, for jobs that
+    read it more than once (each read would otherwise redo the aggregation over the
+    whole log)."""
+    return skew.materialize(prepared_edge_log(spark, tables_dir))
+
+
 def edge_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "edge_lines")
 
@@ -83,19 +90,21 @@ def run_adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adjacency.edge_triplets(prepared_edge_log(spark, tables_dir))
+    return adjacency.edge_triplets(shared_prepared_edge_log(spark, tables_dir))
 
 
 def run_one_way_after_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adjacency.one_way_after_cap(adjacency.cap_degree(prepared_edge_log(spark, tables_dir)))
+    capped = skew.materialize(adjacency.cap_degree(prepared_edge_log(spark, tables_dir)))
+    return adjacency.one_way_after_cap(capped)
 
 
 def run_cap_tie_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adjacency.cap_tie_nodes(prepared_edge_log(spark, tables_dir))
+    return adjacency.cap_tie_nodes(shared_prepared_edge_log(spark, tables_dir))
 
 
 def run_transition_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adjacency.transition_state_size(adjacency.cap_degree(prepared_edge_log(spark, tables_dir)))
+    capped = skew.materialize(adjacency.cap_degree(prepared_edge_log(spark, tables_dir)))
+    return adjacency.transition_state_size(capped)
 
 
 def run_capped_weight_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nodeloom.operators import embeddings, sampling, transitions, walks
 from nodeloom.operators.edges import prepare_graph
 from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES, prepared_edge_log,
-                                       prepared_graph_ctes)
+                                       prepared_graph_ctes, shared_prepared_edge_log)
 from nodeloom.plans.pipeline import TrainSettings, default_train_partitions
 from nodeloom.session import output_dir, read_table, write_table
 from nodeloom.sources.orders import co_order_edges
@@ -28,11 +28,11 @@ def run_node_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_edge_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.edge_transitions(prepared_edge_log(spark, tables_dir), NODE2VEC_P, NODE2VEC_Q)
+    return transitions.edge_transitions(shared_prepared_edge_log(spark, tables_dir), NODE2VEC_P, NODE2VEC_Q)
 
 
 def run_transition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.transition_model(prepared_edge_log(spark, tables_dir), NODE2VEC_P, NODE2VEC_Q)
+    return transitions.transition_model(shared_prepared_edge_log(spark, tables_dir), NODE2VEC_P, NODE2VEC_Q)
 
 
 def run_alias_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def walk_hop_audit(walk_paths: DataFrame, node_probs: DataFrame) -> DataFrame:
 
 
 def run_walk_hop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = prepared_edge_log(spark, tables_dir)
+    graph = shared_prepared_edge_log(spark, tables_dir)
     return walk_hop_audit(walks.deepwalk_walks(graph), transitions.node_transitions(graph))
 
 
