@@ -57,5 +57,15 @@ def l2_norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
-def scale_array(a: Column, factor: Column) -> Column:
-    return F.transform(a, lambda x: x * factor)
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC (``YYYY-MM-DD hh:mm:ss``), whatever the session
+    time zone."""
+    return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodeloom.functions.columns import is_valid_edge
+from nodeloom.functions.columns import is_valid_edge, utc_timestamp
 
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -89,5 +89,6 @@ def log_weights(graph: DataFrame, weight: str = "weight") -> DataFrame:
 
 def graph_as_of(edges: DataFrame, cutoff: str, time_col: str = "observed_at") -> DataFrame:
     """The prepared graph of rows observed strictly before ``cutoff`` (a UTC timestamp
-    text), whatever their arrival order. The time filter reaches the Parquet scan."""
-    return prepare_graph(edges.where(F.col(time_col) < F.to_timestamp(F.lit(cutoff))))
+    text, ``YYYY-MM-DD hh:mm:ss``), whatever their arrival order. The time filter
+    reaches the Parquet scan."""
+    return prepare_graph(edges.where(F.col(time_col) < utc_timestamp(cutoff)))

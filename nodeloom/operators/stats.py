@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodeloom.functions.columns import is_valid_edge
+from nodeloom.functions.columns import is_valid_edge, utc_date
 from nodeloom.operators.adjacency import (DEFAULT_MAX_DEGREE, cap_degree, cap_tie_nodes,
                                           node_degrees_of, one_way_after_cap)
 from nodeloom.operators.edges import both_directions, prepare_graph, valid_non_loop
@@ -63,7 +63,7 @@ def daily_edge_activity(edges: DataFrame, time_col: str = "observed_at") -> Data
     count on the day they were observed."""
     valid = is_valid_edge()
     return (edges.withColumn("_valid", valid)
-            .groupBy(F.to_date(F.col(time_col)).alias("day"))
+            .groupBy(utc_date(F.col(time_col)).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("_valid"), F.lit(1))).alias("valid_rows"),
                  F.count_distinct(F.when(F.col("_valid"), F.col("src"))).alias("sources"),

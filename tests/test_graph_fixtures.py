@@ -121,3 +121,16 @@ def test_invalid_parameters_raise(tiny):
         walks.node2vec_walks(tiny, p=0.0, q=1.0)
     with pytest.raises(ValueError):
         adjacency.cap_degree(tiny, 0)
+
+
+def test_days_and_cutoff_do_not_depend_on_session_time_zone(spark):
+    from nodeloom.plans import graph_jobs
+    from tests.helpers import diff_rows, tables_dir
+    folder = tables_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert diff_rows(graph_jobs.run_graph_as_of(spark, folder), graph_jobs.GRAPH_AS_OF_SQL, folder)["equal"]
+        daily = graph_jobs.run_daily_edge_activity(spark, folder)
+        assert diff_rows(daily, graph_jobs.DAILY_EDGE_ACTIVITY_SQL, folder)["equal"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
