@@ -22,13 +22,16 @@ def validate_bias(p: float, q: float) -> None:
 
 
 def biased_weights(neighbor_ids: Column, weights: Column, prev: Column,
-                   prev_neighbors: Column, p: float, q: float) -> Column:
-    """node2vec weights of ``cur``'s list given the node ``prev`` the walk came from."""
+                   prev_neighbors: Column, p: float | Column, q: float | Column) -> Column:
+    """node2vec weights of ``cur``'s list given the node ``prev`` the walk came from.
+    ``p`` and ``q`` may be numbers or columns (several settings in one pass)."""
+    pc = p if isinstance(p, Column) else F.lit(float(p))
+    qc = q if isinstance(q, Column) else F.lit(float(q))
     return F.zip_with(
         neighbor_ids, weights,
-        lambda x, w: F.when(x == prev, w / F.lit(float(p)))
+        lambda x, w: F.when(x == prev, w / pc)
         .when(F.array_contains(prev_neighbors, x), w)
-        .otherwise(w / F.lit(float(q))))
+        .otherwise(w / qc))
 
 
 def array_total(weights: Column) -> Column:

@@ -137,14 +137,25 @@ class _Lookup:
 
 
 def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
-               bias: tuple[float, float] | None) -> DataFrame:
+               grid: list[tuple[float, float]] | None) -> DataFrame:
+    """Walks of ``hops`` draws after the start node. ``grid`` lists node2vec (p, q)
+    settings; all of them advance together in the same joins, sharing the draws' uniform
+    numbers, and the result carries ``p`` and ``q`` columns. Without a grid the walks
+    are first order."""
     settings.validate()
-    second_order = bias is not None
+    second_order = grid is not None
     adj = _with_negated_sums(capped_adjacency(graph, settings.max_degree, settings.log_weight))
     lookup = _Lookup(adj, settings, second_order)
     start = _start_walks(lookup.adj, settings, lookup.partitions)
+    bias_cols = []
+    if second_order:
+        pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(float(q)).alias("q"))
+                          for p, q in grid])
+        start = start.withColumn("_pq", F.explode(pairs)).select(
+            "*", F.col("_pq")["p"].alias("p"), F.col("_pq")["q"].alias("q")).drop("_pq")
+        bias_cols = ["p", "q"]
     walks = start.select(
-        "start", "walk_id",
+        *bias_cols, "start", "walk_id",
         F.when(F.col("next").isNotNull(), F.array("start", "next"))
          .otherwise(F.array("start")).alias("path"),
         F.col("next").alias("cur"), F.col("start").alias("prev"),
@@ -153,15 +164,15 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
         j = lookup.join(walks)
         u = _uniform(settings.seed, step)
         if second_order:
-            p, q = bias
             j = j.withColumn("_bw", biased_weights(F.col("neighbor_ids"), F.col("weights"),
-                                                   F.col("prev"), F.col("prev_neighbors"), p, q))
+                                                   F.col("prev"), F.col("prev_neighbors"),
+                                                   F.col("p"), F.col("q")))
             idx = draw_index(F.col("_bw"), array_total(F.col("_bw")), u)
         else:
             idx = draw_from_negated_sums(F.col("neg_sums"), F.col("total"), u)
         nxt = F.get(F.col("neighbor_ids"), idx)
         walks = j.select(
-            "start", "walk_id",
+            *bias_cols, "start", "walk_id",
             F.when(nxt.isNotNull(), F.concat("path", F.array(nxt))).otherwise(F.col("path")).alias("path"),
             nxt.alias("cur"), F.col("cur").alias("prev"),
             F.col("neighbor_ids").alias("prev_neighbors"))
@@ -172,7 +183,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
             walks = walks.checkpoint(eager=True)
     if hops == 0:
         walks = walks.withColumn("path", F.array("start"))
-    return walks.select("start", "walk_id", "path")
+    return walks.select(*bias_cols, "start", "walk_id", "path")
 
 
 def deepwalk_walks(graph: DataFrame, settings: WalkSettings = WalkSettings()) -> DataFrame:
@@ -187,7 +198,20 @@ def node2vec_walks(graph: DataFrame, p: float = 1.0, q: float = 1.0,
     with an out-edge. With ``p = q = 1`` the first ``walk_length`` nodes equal the
     DeepWalk walks."""
     validate_bias(p, q)
-    return _run_walks(graph, settings, settings.walk_length, (float(p), float(q)))
+    walks = _run_walks(graph, settings, settings.walk_length, [(float(p), float(q))])
+    return walks.drop("p", "q")
+
+
+def node2vec_walks_grid(graph: DataFrame, grid: list[tuple[float, float]],
+                        settings: WalkSettings = WalkSettings()) -> DataFrame:
+    """node2vec walks for several (p, q) settings in one pass: ``p, q, start, walk_id,
+    path``. The settings share the adjacency, the joins and the uniform numbers of every
+    draw, so differences between them come from the bias alone."""
+    if not grid:
+        raise ValueError("grid must list at least one (p, q) setting")
+    for p, q in grid:
+        validate_bias(p, q)
+    return _run_walks(graph, settings, settings.walk_length, [(float(p), float(q)) for p, q in grid])
 
 
 def walk_corpus(walks: DataFrame, output_col: str = "sequence") -> DataFrame:

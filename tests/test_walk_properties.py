@@ -74,3 +74,11 @@ def test_first_order_frequencies_follow_probabilities(graph):
     # Over all edges the observed share matches the probability on average.
     diff = joined.select(F.avg(F.abs(F.col("count") / 40 - F.col("prob"))).alias("d")).first().d
     assert diff < 0.05
+
+
+def test_grid_walks_equal_single_settings(graph):
+    grid = walks.node2vec_walks_grid(graph, [(0.5, 2.0), (1.0, 1.0)])
+    for p, q in [(0.5, 2.0), (1.0, 1.0)]:
+        one = grid.where((F.col("p") == p) & (F.col("q") == q)).drop("p", "q")
+        single = walks.node2vec_walks(graph, p, q)
+        assert one.exceptAll(single).count() == 0 and single.exceptAll(one).count() == 0
