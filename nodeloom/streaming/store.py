@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -47,11 +53,17 @@ def input_key(*parts: str) -> str:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+    """Versions written by this object in this run are expired once two newer committed
+    versions exist (``keep``), so a long backfill keeps bounded storage; versions found
+    from earlier runs are left alone."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, keep: int = 2):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keep = keep
         self._committed: list[int] | None = None
+        self._written: list[int] = []
 
     def _path(self, version: int) -> str:
         return os.path.join(self.root, f"v={version}")
@@ -84,6 +96,12 @@ class VersionedTable:
         if version not in versions:
             versions.append(version)
             versions.sort()
+        self._written.append(version)
+        newest = versions[-self.keep:]
+        for old in [v for v in self._written if v not in newest and v < version]:
+            delete_path(self.spark, self._path(old))
+            versions.remove(old)
+            self._written.remove(old)
 
     def current(self) -> DataFrame | None:
         versions = self.committed_versions()
