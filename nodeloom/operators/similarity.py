@@ -292,59 +292,80 @@ def mutual_neighbours(index: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Approximate index: random-hyperplane LSH with several tables.
+# Approximate index: an inverted-file index over k-means cells (Spark MLlib KMeans).
 
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((tables, bits, dim))
+
+def _cells_of(vectors: DataFrame, centers: np.ndarray, probes: int) -> DataFrame:
+    """Add ``cells``: the ``probes`` centroids with the highest cosine to each vector,
+    best first. Centroids are a small fixed-size matrix shipped with the function."""
+    unit_centers = _unit_rows(centers)
+    n_probe = min(probes, len(centers))
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def nearest_cells(vecs: pd.Series) -> pd.Series:
+        if len(vecs) == 0:
+            return pd.Series([], dtype=object)
+        m = _matrix(vecs)
+        if m.shape[1] != unit_centers.shape[1]:
+            raise ValueError(f"vectors of different lengths: {m.shape[1]} and {unit_centers.shape[1]}")
+        sims = _unit_rows(m) @ unit_centers.T
+        best = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+        return pd.Series(list(best.astype(np.int64)))
+
+    return vectors.withColumn("cells", nearest_cells("vec"))
 
 
 def approx_similarity_index(vectors: DataFrame, k: int, id_col: str = "word",
-                            vector: str = "vector", tables: int = 24, bucket_rows: int = 256,
-                            seed: int = 7, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Approximate top-k self-index. Each vector gets one signature per table (signs of
-    ``bits`` random projections); candidates are the vectors sharing a bucket in any
-    table, and their true cosines are ranked. ``bits`` grows with the table size so a
-    bucket holds about ``bucket_rows`` vectors, which makes the work ``n * bucket_rows
-    * tables`` rather than ``n^2``. Large buckets (copies, zero vectors) are split into
-    bounded block pairs like the exact join, so a hot bucket never lands in one task.
+                            vector: str = "vector", cells: int | None = None, probes: int = 12,
+                            copies: int = 2, max_iter: int = 10, seed: int = 7,
+                            block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate top-k self-index.
+
+    Vectors are clustered on the unit sphere with MLlib's k-means into ``cells``
+    centroids (about the square root of the row count). Each vector is stored in its
+    ``copies`` nearest cells (so a neighbour just across a cell border is still found)
+    and searched in its ``probes`` nearest cells; true cosines are ranked there. Work is
+    about ``n * probes * copies * n / cells`` instead of ``n^2``, and a cell that
+    holds many vectors (copies, zero vectors, a dense region) is split into bounded block
+    pairs as in the exact join, so no task holds more than two blocks.
     """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    if k <= 0:
+        raise ValueError("k must be positive")
     v = (vectors.select(F.col(id_col).alias("id"), F.col(vector).alias("vec"))
          .where(F.col("vec").isNotNull()))
-    first = v.select(F.size("vec").alias("d")).first()
-    n = v.count()
-    if first is None or n == 0:
-        return topk_index(v.select("id", F.col("vec").alias("vector")),
-                          v.select("id", F.col("vec").alias("vector")), k)
-    dim = first["d"]
-    bits = max(1, min(30, int(round(math.log2(max(2.0, n / bucket_rows))))))
-    planes = _hyperplanes(dim, tables, bits, seed)
-    weights = (1 << np.arange(bits)).astype(np.int64)
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def signatures(vecs: pd.Series) -> pd.Series:
-        m = _matrix(vecs) if len(vecs) else np.zeros((0, dim))
-        if m.shape[0] and m.shape[1] != dim:
-            raise ValueError(f"vectors of different lengths: {m.shape[1]} and {dim}")
-        proj = np.einsum("tbd,nd->ntb", planes, m)
-        sig = ((proj >= 0).astype(np.int64) * weights).sum(axis=2)
-        return pd.Series(list(sig))
-
-    sig = v.withColumn("_sig", signatures("vec"))
-    buckets = sig.select("id", "vec", F.posexplode("_sig").alias("tbl", "sig"))
-    groups = buckets.select("id", "vec", (F.col("tbl").cast("long") * F.lit(1 << 31) + F.col("sig")).alias("g"))
-    sizes = groups.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
-    sized = groups.join(sizes, "g").withColumn(
-        "_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_rows)))).cast("int"))
-    q = (sized.select(F.col("g").alias("qg"), F.col("_blocks").alias("_qblocks"),
-                      F.col("id").alias("qid"), F.col("vec").alias("qvec"))
-         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.col("_qblocks")).cast("int"))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("_qblocks") - 1))))
-    c = (sized.select(F.col("g").alias("cg"), F.col("_blocks").alias("_cblocks"),
-                      F.col("id").alias("cid"), F.col("vec").alias("cvec"))
-         .withColumn("cb2", F.pmod(F.xxhash64("cid"), F.col("_cblocks")).cast("int"))
-         .withColumn("qb2", F.explode(F.sequence(F.lit(0), F.col("_cblocks") - 1))))
     idt = v.schema["id"].dataType
+    n = v.count()
+    empty_ids = F.array().cast(ArrayType(idt))
+    if n == 0:
+        return v.select("id", empty_ids.alias("sim_id"), F.array().cast("array<double>").alias("sim_score"))
+    n_cells = cells or max(1, int(round(math.sqrt(n))))
+    unit = similarity_units(v)
+    model = KMeans(k=n_cells, maxIter=max_iter, seed=seed, featuresCol="_features").fit(
+        unit.select(array_to_vector("unit").alias("_features")))
+    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    placed = _cells_of(v, centers, max(probes, copies))
+    stored = placed.select(F.explode(F.slice("cells", 1, copies)).alias("cell"),
+                           F.col("id").alias("cid"), F.col("vec").alias("cvec"))
+    placed = placed.withColumn("cells", F.slice("cells", 1, probes))
+    probing = placed.select(F.explode("cells").alias("cell"), F.col("id").alias("qid"), F.col("vec").alias("qvec"))
+    sizes_c = stored.groupBy("cell").agg(F.count(F.lit(1)).alias("_nc"))
+    sizes_q = probing.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
+    blocks = (sizes_c.join(sizes_q, "cell")
+              .select("cell",
+                      F.greatest(F.lit(1), F.ceil(F.col("_nc") / F.lit(float(block_rows)))).cast("int").alias("_bc"),
+                      F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(float(block_rows)))).cast("int").alias("_bq")))
+    blocks = F.broadcast(blocks)
+    q = (probing.join(blocks, "cell")
+         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.col("_bq")).cast("int"))
+         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("_bc") - 1)))
+         .select(F.col("cell").alias("qcell"), "qb", "cb", "qid", "qvec"))
+    c = (stored.join(blocks, "cell")
+         .withColumn("cb", F.pmod(F.xxhash64("cid"), F.col("_bc")).cast("int"))
+         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)))
+         .select(F.col("cell").alias("ccell"), F.col("qb").alias("qb2"), F.col("cb").alias("cb2"), "cid", "cvec"))
     schema = StructType([StructField("qid", idt), StructField("cid", idt),
                          StructField("score", DoubleType()), StructField("score_key", DoubleType())])
 
@@ -355,15 +376,21 @@ def approx_similarity_index(vectors: DataFrame, k: int, id_col: str = "word",
                                      cpdf["cid"].to_numpy(), _matrix(cpdf["cvec"]), k, True)
         return pd.DataFrame({"qid": qq, "cid": cq, "score": ss, "score_key": kk})
 
-    per = (q.groupBy("qg", "qb", "cb").cogroup(c.groupBy("cg", "qb2", "cb2"))
+    per = (q.groupBy("qcell", "qb", "cb").cogroup(c.groupBy("ccell", "qb2", "cb2"))
            .applyInPandas(per_block, schema))
-    dedup = per.dropDuplicates(["qid", "cid"])
     w = Window.partitionBy("qid").orderBy(F.desc("score_key"), F.asc("cid"))
-    ranked = dedup.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = (per.dropDuplicates(["qid", "cid"])
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
     lists = (ranked.groupBy("qid")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "cid", "score"))).alias("_l")))
     all_q = v.select(F.col("id").alias("qid"))
     return (all_q.join(lists, "qid", "left")
             .select(F.col("qid").alias("id"),
-                    F.coalesce(F.transform("_l", lambda e: e["cid"]), F.array().cast(ArrayType(idt))).alias("sim_id"),
+                    F.coalesce(F.transform("_l", lambda e: e["cid"]), empty_ids).alias("sim_id"),
                     F.coalesce(F.transform("_l", lambda e: e["score"]), F.array().cast("array<double>")).alias("sim_score")))
+
+
+def similarity_units(v: DataFrame) -> DataFrame:
+    """``unit``: each vector scaled to length 1 (zero vectors stay zero), so that
+    Euclidean k-means groups by direction."""
+    return l2_normalize(v.select(F.col("vec").alias("unit")), "unit")
