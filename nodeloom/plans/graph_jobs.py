@@ -8,9 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nodeloom.functions.columns import utc_date
 from nodeloom.operators import adjacency, edges as edge_ops, skew, stats
 from nodeloom.session import output_dir, read_table, table_path, write_table
 from nodeloom.sources import edge_log, edge_text, orders
@@ -168,10 +166,6 @@ def run_heavy_endpoint_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.heavy_endpoint_nodes(edge_log_table(spark, tables_dir))
 
 
-def edge_log_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edge_log_table(spark, tables_dir).select(utc_date(F.col("observed_at")).alias("day")).distinct()
-
-
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names). Each constant
 # states what one job returns; tests compare the jobs with them.

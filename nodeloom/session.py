@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,12 +79,6 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, job)
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run's state."""
-    base = checkpoint_dir(spark).replace("file:", "")
-    return os.path.join(base, "nodeloom-scratch", f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back."""
     writer = df.write.mode("overwrite")
