@@ -104,3 +104,20 @@ def test_end_to_end_laws(spark):
     for sid, score in zip(some.sim_id, some.sim_score):
         b = vectors[sid]
         assert math.isclose(score, float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b))), abs_tol=1e-9)
+
+
+def test_learned_vectors_recover_labels_far_above_chance(spark):
+    from nodeloom.plans import label_jobs
+    row = label_jobs.run_embedding_label_quality(spark, tables_dir("sf0.01")).first()
+    assert row.pairs > 0 and row.agreement >= 3 * row.chance
+
+
+def test_edge_log_index_laws(spark):
+    folder = tables_dir("sf0.001")
+    rows = embedding_jobs.run_embed_edge_log(spark, folder).collect()
+    nodes = {str(r.src) for r in graph_jobs.prepared_edge_log(spark, folder).select("src").distinct().collect()}
+    assert {r.id for r in rows} == nodes
+    for r in rows:
+        assert len(r.sim_id) == min(20, len(nodes) - 1) and r.id not in r.sim_id
+        assert len(set(r.sim_id)) == len(r.sim_id)
+        assert all(a >= b - 1e-12 for a, b in zip(r.sim_score, r.sim_score[1:]))
