@@ -128,6 +128,11 @@ class _Lookup:
             self.side = salted.repartition(parts, "node", "_asalt").persist(StorageLevel.MEMORY_AND_DISK)
             self.side.count()
 
+    def release(self) -> None:
+        """Drop the executor copy of the partitioned lookup (shuffled form only)."""
+        if not self.broadcast:
+            self.side.unpersist()
+
     def join(self, walks: DataFrame) -> DataFrame:
         if self.broadcast:
             return walks.join(F.broadcast(self.side), walks["cur"] == self.side["node"], "left")
@@ -183,7 +188,12 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
             walks = walks.checkpoint(eager=True)
     if hops == 0:
         walks = walks.withColumn("path", F.array("start"))
-    return walks.select(*bias_cols, "start", "walk_id", "path")
+    walks = walks.select(*bias_cols, "start", "walk_id", "path")
+    if not lookup.broadcast:
+        # The finished walks are checkpointed so the partitioned lookup can be released.
+        walks = walks.checkpoint(eager=True)
+        lookup.release()
+    return walks
 
 
 def deepwalk_walks(graph: DataFrame, settings: WalkSettings = WalkSettings()) -> DataFrame:
