@@ -196,19 +196,28 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
     return walks
 
 
-def deepwalk_walks(graph: DataFrame, settings: WalkSettings = WalkSettings()) -> DataFrame:
+def _standard_columns(graph: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
+    return graph.select(F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst"),
+                        F.col(weight).cast("double").alias("weight"))
+
+
+def deepwalk_walks(graph: DataFrame, settings: WalkSettings = WalkSettings(), src: str = "src",
+                   dst: str = "dst", weight: str = "weight") -> DataFrame:
     """``num_walks`` first-order walks of ``walk_length`` nodes from every node with an
-    out-edge: ``start, walk_id, path``."""
-    return _run_walks(graph, settings, settings.walk_length - 1, None)
+    out-edge: ``start, walk_id, path``. The edge columns may have other names."""
+    return _run_walks(_standard_columns(graph, src, dst, weight), settings,
+                      settings.walk_length - 1, None)
 
 
 def node2vec_walks(graph: DataFrame, p: float = 1.0, q: float = 1.0,
-                   settings: WalkSettings = WalkSettings()) -> DataFrame:
+                   settings: WalkSettings = WalkSettings(), src: str = "src", dst: str = "dst",
+                   weight: str = "weight") -> DataFrame:
     """``num_walks`` second-order walks of ``walk_length + 1`` nodes from every node
     with an out-edge. With ``p = q = 1`` the first ``walk_length`` nodes equal the
     DeepWalk walks."""
     validate_bias(p, q)
-    walks = _run_walks(graph, settings, settings.walk_length, [(float(p), float(q))])
+    walks = _run_walks(_standard_columns(graph, src, dst, weight), settings, settings.walk_length,
+                       [(float(p), float(q))])
     return walks.drop("p", "q")
 
 

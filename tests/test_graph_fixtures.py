@@ -134,3 +134,12 @@ def test_days_and_cutoff_do_not_depend_on_session_time_zone(spark):
         assert diff_rows(daily, graph_jobs.DAILY_EDGE_ACTIVITY_SQL, folder)["equal"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_walks_accept_other_column_names(spark):
+    g = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (2, 3, 5.0), (3, 2, 5.0)], "a int, b int, w double")
+    ws = walks.WalkSettings(num_walks=2, walk_length=4)
+    got = walks.deepwalk_walks(g, ws, src="a", dst="b", weight="w").collect()
+    assert len(got) == 6 and all(len(r.path) == 4 for r in got)
+    got2 = walks.node2vec_walks(g, 0.5, 2.0, ws, src="a", dst="b", weight="w").collect()
+    assert len(got2) == 6 and all(len(r.path) == 5 for r in got2)
