@@ -64,3 +64,13 @@ def test_refresh_rerun_applies_each_day_once(spark):
     assert diff_rows(first, graph_jobs.PREPARED_GRAPH_SQL, folder)["equal"]
     again = jobs.incremental_graph_refresh(spark, folder)
     assert diff_rows(again, graph_jobs.PREPARED_GRAPH_SQL, folder)["equal"]
+
+
+def test_stream_from_a_table_folder(spark):
+    src = tables_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    # The edge log written as a folder of part files (copied from the test table).
+    spark.read.parquet(os.path.join(src, "graph_edges.parquet")).repartition(3).write.parquet(
+        os.path.join(landing, "graph_edges.parquet"))
+    out = jobs.stream_pair_weights(spark, landing, max_files_per_trigger=1)
+    assert diff_rows(out, graph_jobs.MERGE_PARALLEL_EDGES_SQL, src)["equal"]
