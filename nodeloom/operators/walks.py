@@ -11,12 +11,13 @@ is the lookup side:
 
 * when its measured size is under ``broadcast_bytes`` it is broadcast, and the whole
   walk runs as one pipelined stage with no shuffle;
-* otherwise it is hash-partitioned once by node and checkpointed, so each hop shuffles
-  only the walks. Nodes many capped lists point to (where walks pile up) are salted
-  over several tasks, see ``nodeloom.operators.skew``.
+* otherwise it is hash-partitioned once by (node, salt) and kept on the executors, so
+  each hop shuffles only the walks. Nodes many capped lists point to (where walks pile
+  up) are salted over several tasks, see ``nodeloom.operators.skew``.
 
-In the shuffled form, lineage is cut with ``checkpoint()`` every ``checkpoint_every``
-hops (the broadcast form has only narrow dependencies on the checkpointed adjacency).
+The adjacency is a reliable checkpoint in both forms. In the shuffled form, lineage is
+also cut with ``checkpoint()`` every ``checkpoint_every`` hops and after the last one;
+the broadcast form has only narrow dependencies on the checkpointed adjacency.
 
 A node2vec walk has ``walk_length + 1`` nodes (one first-order hop, then
 ``walk_length - 1`` second-order hops); a DeepWalk walk has ``walk_length`` nodes. A
@@ -40,7 +41,7 @@ from nodeloom.operators.transitions import (array_total, biased_weights, capped_
                                             validate_bias)
 from nodeloom.session import checkpoint_dir
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = skew.DEFAULT_BROADCAST_BYTES
 # Bytes per adjacency entry (id, weight and per-row overhead) for the size check.
 ADJACENCY_ENTRY_BYTES = 24
 ADJACENCY_ROW_BYTES = 64
