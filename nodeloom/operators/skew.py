@@ -2,7 +2,9 @@
 
 Graphs like these have hubs: one node may sit on a third of all rows, and random walks
 pile up on the nodes that many capped lists point to. A shuffle join keyed by node
-would send all of a hub's rows to one task. Instead:
+would send all of a hub's rows to one task. Instead, ``lookup_join`` first measures the
+lookup side and broadcasts it when it is under a size limit (no shuffle at all);
+beyond the limit:
 
 1. ``hot_keys`` finds the heavy keys with a map-side-combined count and keeps at most
    ``max_keys`` of them (a global top-N), so the hot table has a proven size bound and
