@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeloom.operators import similarity
-from nodeloom.session import output_dir, read_table, write_table
+from nodeloom.session import output_dir, read_table
 from nodeloom.sources import vectors as vsrc
+from nodeloom.sources.sinks import write_embeddings, write_index
 
 INDEX_K = 20
 PROBE_INDEX_K = 10
@@ -27,7 +28,7 @@ def probes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_write_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved vectors exported as ``word, ARRAY<DOUBLE>`` (unnormalised)."""
     out = output_dir(spark, "write_embeddings")
-    return write_table(saved(spark, tables_dir), os.path.join(out, "vectors"))
+    return write_embeddings(saved(spark, tables_dir), os.path.join(out, "vectors"))
 
 
 def run_l2_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def run_similarity_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_reindex_saved_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact top-20 self-index of the saved vectors, written as a table."""
     idx = similarity.self_index(saved(spark, tables_dir, keep_null=False), INDEX_K)
-    return write_table(idx, os.path.join(output_dir(spark, "reindex_saved_vectors"), "index"))
+    return write_index(idx, os.path.join(output_dir(spark, "reindex_saved_vectors"), "index"))
 
 
 def probe_lookup(spark: SparkSession, probe_df: DataFrame, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def probe_lookup(spark: SparkSession, probe_df: DataFrame, tables_dir: str) -> D
 def run_probe_lookup_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-20 saved vectors per probe, excluding a word equal to the probe id."""
     idx = probe_lookup(spark, probes(spark, tables_dir), tables_dir)
-    return write_table(idx, os.path.join(output_dir(spark, "probe_lookup_index"), "index"))
+    return write_index(idx, os.path.join(output_dir(spark, "probe_lookup_index"), "index"))
 
 
 def run_mutual_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
