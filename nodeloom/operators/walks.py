@@ -146,15 +146,20 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
                grid: list[tuple[float, float]] | None) -> DataFrame:
     """Walks of ``hops`` draws after the start node. ``grid`` lists node2vec (p, q)
     settings; all of them advance together in the same joins, sharing the draws' uniform
-    numbers, and the result carries ``p`` and ``q`` columns. Without a grid the walks
-    are first order."""
+    numbers, and with several settings the result carries ``p`` and ``q`` columns.
+    Without a grid the walks are first order."""
     settings.validate()
     second_order = grid is not None
     adj = _with_negated_sums(capped_adjacency(graph, settings.max_degree, settings.log_weight))
     lookup = _Lookup(adj, settings, second_order)
     start = _start_walks(lookup.adj, settings, lookup.partitions)
     bias_cols = []
-    if second_order:
+    single = second_order and len(grid) == 1
+    if single:
+        # One setting: the bias stays a pair of literals, folded into the expressions.
+        p_bias, q_bias = F.lit(float(grid[0][0])), F.lit(float(grid[0][1]))
+    elif second_order:
+        p_bias, q_bias = F.col("p"), F.col("q")
         pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(float(q)).alias("q"))
                           for p, q in grid])
         start = start.withColumn("_pq", F.explode(pairs)).select(
@@ -172,7 +177,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
         if second_order:
             j = j.withColumn("_bw", biased_weights(F.col("neighbor_ids"), F.col("weights"),
                                                    F.col("prev"), F.col("prev_neighbors"),
-                                                   F.col("p"), F.col("q")))
+                                                   p_bias, q_bias))
             idx = draw_index(F.col("_bw"), array_total(F.col("_bw")), u)
         else:
             idx = draw_from_negated_sums(F.col("neg_sums"), F.col("total"), u)
@@ -217,9 +222,8 @@ def node2vec_walks(graph: DataFrame, p: float = 1.0, q: float = 1.0,
     with an out-edge. With ``p = q = 1`` the first ``walk_length`` nodes equal the
     DeepWalk walks."""
     validate_bias(p, q)
-    walks = _run_walks(_standard_columns(graph, src, dst, weight), settings, settings.walk_length,
-                       [(float(p), float(q))])
-    return walks.drop("p", "q")
+    return _run_walks(_standard_columns(graph, src, dst, weight), settings, settings.walk_length,
+                      [(float(p), float(q))])
 
 
 def node2vec_walks_grid(graph: DataFrame, grid: list[tuple[float, float]],
@@ -231,7 +235,10 @@ def node2vec_walks_grid(graph: DataFrame, grid: list[tuple[float, float]],
         raise ValueError("grid must list at least one (p, q) setting")
     for p, q in grid:
         validate_bias(p, q)
-    return _run_walks(graph, settings, settings.walk_length, [(float(p), float(q)) for p, q in grid])
+    walks = _run_walks(graph, settings, settings.walk_length, [(float(p), float(q)) for p, q in grid])
+    if len(grid) == 1:
+        walks = walks.select(F.lit(float(grid[0][0])).alias("p"), F.lit(float(grid[0][1])).alias("q"), "*")
+    return walks
 
 
 def walk_corpus(walks: DataFrame, output_col: str = "sequence") -> DataFrame:
