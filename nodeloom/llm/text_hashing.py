@@ -139,9 +139,10 @@ def window_hashes(data: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
             if len(data) >= n else np.zeros(0, np.uint64) for n in lengths]
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of each three words in a row."""
-    if len(words) < 3:
-        return np.zeros(0, np.uint64)
-    return scramble(words[:-2] * np.uint64(0x9E3779B97F4A7C15)
-                    + words[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[2:])
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each ``size`` words in a row; fewer words give one hash of them all."""
+    size = min(size, len(words))
+    total = np.full(len(words) - size + 1, size, np.uint64) if size else words
+    for at in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[at:len(words) - size + 1 + at]
+    return scramble(total)
