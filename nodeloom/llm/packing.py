@@ -239,9 +239,10 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
 
 def _pack_lots(pieces: DataFrame, lots: int, round_number: int, capacity: int) -> DataFrame:
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lot = pd.concat(list(frames), ignore_index=True)
-        if lot.empty:
+        parts = [frame for frame in frames if len(frame)]
+        if not parts:
             return
+        lot = pd.concat(parts, ignore_index=True)
         lengths = lot["length"].to_numpy(np.int64)
         sequence, offset, left = best_fit_decreasing(lengths, capacity)
         tight = len(left) == fewest_sequences(lengths, capacity)

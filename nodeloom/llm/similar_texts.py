@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeloom.llm.components import connected_components
-from nodeloom.llm.tables import written
+from nodeloom.llm.tables import numbered, written
 from nodeloom.llm.text_hashing import row_slices, scramble, shingle_hashes, utf8_column, words_of_rows
 from nodeloom.session import read_table
 
@@ -216,6 +216,17 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
+    """The rows of ``docs`` less those similar to an earlier one; see ``similar_groups``.
+
+    Of each group the row with the smallest ``doc_id`` stays. All texts without words stay.
+    """
+    docs_numbered = numbered(docs)
+    groups = similar_groups(docs_numbered.select(F.col("number").alias("doc_id"), "text"), size, percent)
+    gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("number"))
+    return docs_numbered.join(gone, "number", "left_anti").select(docs.columns)
+
+
 def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of each cell, from frames in which cells follow one another."""
     held: list[pd.DataFrame] = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nodeloom.session import checkpoint_dir
 
@@ -18,3 +19,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``number``: a unique long in the order of ``doc_id``.
+
+    It equals ``doc_id`` where that is unique and never null. Otherwise rows are numbered in
+    order of ``doc_id``, null last, then of their texts' hashes.
+    """
+    rows, different = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == different:
+        return docs.withColumn("number", F.col("doc_id").cast("long"))
+    in_order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return written(in_order.withColumn("number", F.monotonically_increasing_id()), "numbered")
