@@ -13,6 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,12 @@ class WordTokenizer:
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; its known words serve all tasks that run here."""
+    return WordTokenizer(definition)
+
+
 def _chunks(text: str) -> Iterator[str]:
     """The text in parts of about a million characters, cut before white space."""
     at = 0
@@ -128,7 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _worker_tokenizer(definition.value)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
