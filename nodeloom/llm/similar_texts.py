@@ -59,48 +59,62 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``set_id``, ``n_shingles`` and ``shingles``, the rarest first.
+def _set_id(shingles: np.ndarray) -> int | None:
+    """A hash of the whole set; equal sets share it. Null for an empty one."""
+    return int(np.sum(scramble(shingles)).astype(np.int64)) if len(shingles) else None
 
-    ``set_id`` hashes the whole set; equal sets share it. It's null for a text without words.
+
+def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``number``, ``doc_id``, ``set_id``, ``n_shingles`` and ``rarest`` of each document.
+
+    Two similar sets share at least ``percent`` hundredths of either one. ``rarest`` holds one
+    shingle more than may be missing, so that similar sets have one of them in common.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            held = 0
-            for row, shingles in _sets(batch, size):
-                set_id = int(np.sum(scramble(shingles)).astype(np.int64)) if len(shingles) else None
+            rows = []
+            for _, shingles in _sets(batch, size):
+                n = len(shingles)
                 rare = counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
-                rows.append((batch.column(0)[row].as_py(), set_id, len(shingles),
-                             shingles[np.argsort(rare, kind="stable")].view(np.int64)))
-                held += len(shingles)
-                if held > 500_000:
-                    yield _set_batch(rows)
-                    rows, held = [], 0
-            if rows:
-                yield _set_batch(rows)
+                few = n + percent * -n // 100 + 1 if n else 0
+                rows.append((_set_id(shingles), n, shingles[np.argsort(rare, kind="stable")[:few]].view(np.int64)))
+            yield _batch([*batch.columns[:2], *zip(*rows)], ["number", "doc_id", "set_id", "n_shingles", "rarest"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        collect, "doc_id long, set_id long, n_shingles long, shingles array<long>")
+    return docs.select("number", "doc_id", "text").mapInArrow(
+        collect, "number long, doc_id long, set_id long, n_shingles long, rarest array<long>")
 
 
-def _set_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      ["doc_id", "set_id", "n_shingles", "shingles"])
+def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
+    kinds = [pa.list_(pa.int64()) if n in ("rarest", "shingles") else pa.int64() for n in names]
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k)
+                                       for c, k in zip(columns, kinds)], names)
 
 
-def families(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``family`` of sets that may be similar to another one.
+def whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    """The columns before ``text``, all longs, with the document's ``shingles``."""
+    names = [c for c in docs.columns if c != "text"]
 
-    Of ``n`` shingles, two similar sets share at least ``percent`` of each. So both hold a common
-    shingle among their rarest, once one more than the remaining ones are looked at.
-    """
-    shared = F.ceil(F.col("n_shingles") * percent / 100).cast("long")
-    rarest = F.slice("shingles", F.lit(1), (F.col("n_shingles") - shared + 1).cast("int"))
-    keys = sets.select("set_id", F.explode(rarest).alias("key"))
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, held, found = 0, 0, []
+            for row, shingles in _sets(batch, size):
+                found.append(shingles.view(np.int64))
+                held += len(shingles)
+                if held > 500_000 or row == len(batch) - 1:
+                    own = batch.slice(first, row + 1 - first)
+                    yield _batch([*own.columns[:-1], found], [*names, "shingles"])
+                    first, held, found = row + 1, 0, []
+
+    return docs.select(*names, "text").mapInArrow(
+        collect, ", ".join(f"{c} long" for c in names) + ", shingles array<long>")
+
+
+def families(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``family`` of sets that a chain of shared shingles among the ``rarest``
+    connects with another one."""
+    keys = sets.select("set_id", F.explode("rarest").alias("key"))
     centres = keys.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
     centres = centres.filter("centre < last").select("key", "centre")
     edges = keys.join(centres, "key").filter("set_id != centre").select("set_id", "centre").distinct()
@@ -184,17 +198,18 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     words, or a null, has an empty set and is linked with nothing. Repeated rows are linked like
     other equal texts. Other columns are ignored.
     """
-    table = written(shingle_sets(docs, size), "shingle-sets")
+    docs = numbered(docs).select("number", F.col("doc_id").cast("long"), "text")
+    table = written(rarest_shingles(docs, size, percent), "rarest-shingles")
     sets = table.filter("set_id is not null")
-    family = written(families(sets, percent), "families")
-    lone = sets.select("set_id", "n_shingles", "shingles").join(family, "set_id").dropDuplicates(["set_id"])
-
-    parts = family.join(sets.select("set_id", "n_shingles").distinct(), "set_id").groupBy("family").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_SETS))
-        .cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    cells = (lone.join(parts, "family").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # One document stands for each set that may be similar to others.
+    members = sets.groupBy("set_id").agg(F.min("number").alias("number"), F.first("n_shingles").alias("n"))
+    members = written(members.join(families(sets), "set_id"), "families")
+    parts = members.groupBy("family").agg(
+        F.greatest(F.ceil(F.sum("n") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_SETS)).alias("parts"))
+    texts = docs.select("number", "text").join(members.join(parts, "family"), "number")
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    cells = (whole_sets(texts.select("set_id", "family", "parts", "text"), size).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
                      "set_id", "shingles"))
 
