@@ -9,6 +9,7 @@ can overlap. Pairs that pass are compared exactly, unless other pairs have joine
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,10 +112,17 @@ def whole_sets(docs: DataFrame, size: int) -> DataFrame:
         collect, ", ".join(f"{c} long" for c in names) + ", shingles array<long>")
 
 
-def families(sets: DataFrame) -> DataFrame:
+def families(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``family`` of sets that a chain of shared shingles among the ``rarest``
-    connects with another one."""
-    keys = sets.select("set_id", F.explode("rarest").alias("key"))
+    connects with another one.
+
+    Similar sets differ little in size, so a shingle links only sets whose sizes lie in the same
+    or in neighbouring ranges.
+    """
+    size_range = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100) + 1e-9)
+    keys = sets.select("set_id", F.explode(F.array(size_range, size_range + 1)).alias("size_range"), "rarest")
+    keys = keys.select("set_id", "size_range", F.explode("rarest").alias("shingle")).select(
+        "set_id", F.xxhash64("shingle", "size_range").alias("key"))
     centres = keys.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
     centres = centres.filter("centre < last").select("key", "centre")
     edges = keys.join(centres, "key").filter("set_id != centre").select("set_id", "centre").distinct()
@@ -203,7 +211,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     sets = table.filter("set_id is not null")
     # One document stands for each set that may be similar to others.
     members = sets.groupBy("set_id").agg(F.min("number").alias("number"), F.first("n_shingles").alias("n"))
-    members = written(members.join(families(sets), "set_id"), "families")
+    members = written(members.join(families(sets, percent), "set_id"), "families")
     parts = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_SETS)).alias("parts"))
     texts = docs.select("number", "text").join(members.join(parts, "family"), "number")
