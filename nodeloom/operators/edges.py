@@ -8,7 +8,7 @@ per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeloom.functions.columns import is_valid_edge, utc_timestamp
@@ -38,6 +38,16 @@ def valid_non_loop(edges: DataFrame, src: str = "src", dst: str = "dst",
             .withColumn(weight, F.coalesce(F.col(weight), F.lit(0.0))))
 
 
+def exact_sum(value: str | Column) -> Column:
+    """A sum of doubles that doesn't depend on the order of rows, for values of up to six
+    decimal places; others are added as doubles."""
+    value = F.col(value) if isinstance(value, str) else value
+    decimal = value.try_cast("decimal(28,6)")
+    fits = F.coalesce(decimal.cast("double") == value, F.lit(False))
+    return (F.coalesce(F.sum(F.when(fits, decimal)).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0)))
+
+
 def merge_parallel_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                          weight: str = "weight") -> DataFrame:
     """One row per unordered pair of valid non-loop rows: ``src < dst``, the summed
@@ -46,7 +56,7 @@ def merge_parallel_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     return (clean.select(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"),
                          F.col(weight).alias("weight"))
             .groupBy("src", "dst")
-            .agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows")))
+            .agg(exact_sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows")))
 
 
 def both_directions(pairs: DataFrame, src: str = "src", dst: str = "dst",

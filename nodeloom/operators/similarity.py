@@ -318,7 +318,6 @@ def _cells_of(vectors: DataFrame, centers: np.ndarray, probes: int) -> DataFrame
 def approx_similarity_index(vectors: DataFrame, k: int, id_col: str = "word",
                             vector: str = "vector", cells: int | None = None, probes: int = 12,
                             copies: int = 2, max_iter: int = 10, seed: int = 7,
-                            max_cells: int = 4096,
                             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-k self-index.
 
@@ -329,8 +328,8 @@ def approx_similarity_index(vectors: DataFrame, k: int, id_col: str = "word",
     about ``n * probes * copies * n / cells`` instead of ``n^2``, and a cell that
     holds many vectors (copies, zero vectors, a dense region) is split into bounded block
     pairs as in the exact join, so no task holds more than two blocks. The centroid
-    matrix is the only thing shipped from the driver; ``max_cells`` bounds it
-    (``max_cells x dimension`` doubles).
+    matrix is the only thing shipped from the driver; it grows with the square root of
+    the row count.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -344,7 +343,7 @@ def approx_similarity_index(vectors: DataFrame, k: int, id_col: str = "word",
     empty_ids = F.array().cast(ArrayType(idt))
     if n == 0:
         return v.select("id", empty_ids.alias("sim_id"), F.array().cast("array<double>").alias("sim_score"))
-    n_cells = min(max_cells, cells or max(1, int(round(math.sqrt(n)))))
+    n_cells = cells or max(1, int(round(math.sqrt(n))))
     unit = similarity_units(v)
     model = KMeans(k=n_cells, maxIter=max_iter, seed=seed, featuresCol="_features").fit(
         unit.select(array_to_vector("unit").alias("_features")))

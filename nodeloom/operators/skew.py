@@ -22,38 +22,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_REPLICA = 1_000_000
-DEFAULT_MAX_REPLICAS = 512
-DEFAULT_MAX_HOT_KEYS = 10_000
+# A key is hot only if it also holds this share of all rows, so few keys can be.
+HOT_SHARE = 1 / 10_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str,
-                         rows_per_replica: int = DEFAULT_ROWS_PER_REPLICA,
-                         max_replicas: int = DEFAULT_MAX_REPLICAS,
-                         max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """``key, replicas`` for keys whose count reaches ``rows_per_replica``.
+                         rows_per_replica: int = DEFAULT_ROWS_PER_REPLICA) -> DataFrame:
+    """``key, replicas`` for keys whose count reaches ``rows_per_replica`` and ``HOT_SHARE``
+    of all rows.
 
-    At most ``max_keys`` keys (the heaviest) are kept, so the result is small enough to
-    broadcast at any input size.
+    Every such key is kept. No more than ``1 / HOT_SHARE`` keys can hold that share each, so the
+    result is small enough to broadcast at any input size.
     """
-    replicas = F.least(F.lit(max_replicas),
-                       F.ceil(F.col(count_col) / F.lit(float(rows_per_replica)))).cast("int")
-    hot = (counts.where(F.col(count_col) >= F.lit(rows_per_replica))
-           .orderBy(F.desc(count_col), F.asc(key))
-           .limit(max_keys)
-           .select(F.col(key), F.greatest(replicas, F.lit(2)).alias("_replicas")))
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    rows = max(float(rows_per_replica), float(total) * HOT_SHARE)
+    replicas = F.greatest(F.ceil(F.col(count_col) / rows), F.lit(2)).cast("int")
+    hot = counts.where(F.col(count_col) >= rows).select(F.col(key), replicas.alias("_replicas"))
     # Computed once and reused by every join that salts with it.
     return materialize(hot)
 
 
 def hot_keys(df: DataFrame, key: str, weight: Column | None = None,
-             rows_per_replica: int = DEFAULT_ROWS_PER_REPLICA,
-             max_replicas: int = DEFAULT_MAX_REPLICAS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+             rows_per_replica: int = DEFAULT_ROWS_PER_REPLICA) -> DataFrame:
     """Heavy keys of ``df`` by row count (or by the sum of ``weight``)."""
     amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.groupBy(key).agg(amount.alias("_n"))
-    return hot_keys_from_counts(counts, key, "_n", rows_per_replica, max_replicas, max_keys)
+    return hot_keys_from_counts(counts, key, "_n", rows_per_replica)
 
 
 def add_salt(big: DataFrame, key: str, hot: DataFrame, salt_from: list[str]) -> DataFrame:

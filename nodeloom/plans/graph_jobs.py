@@ -181,7 +181,7 @@ def prepared_graph_ctes(edges_sql: str) -> str:
     return f"""
 v AS (SELECT src, dst, coalesce(weight, 0.0) AS weight FROM ({edges_sql}) e
       WHERE {VALID_EDGE_SQL} AND src <> dst),
-m AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b, sum(weight) AS w, count(*) AS n
+m AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b, CAST(sum(CAST(weight AS DECIMAL(28,6))) AS DOUBLE) AS w, count(*) AS n
       FROM v GROUP BY 1, 2),
 p AS (SELECT a AS src, b AS dst, w AS weight FROM m UNION ALL SELECT b, a, w FROM m)"""
 

@@ -45,37 +45,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables.
-
-    It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only a local-mode session without one gets a fresh folder of its own,
-    since there the local disk is the shared storage. A cluster session must name one.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
+def _shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or for a local session without one, the same folder under the
+    machine's temporary folder each time. A cluster session must name one."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="nodeloom-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    return os.path.join(tempfile.gettempdir(), "nodeloom")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The context's own folder for checkpoints and written intermediate tables, set under the
+    shared root where the session has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_shared_root(spark))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """Folder where a job writes its result tables.
+    """Folder where a job writes its result tables and keeps its progress.
 
-    ``spark.nodeloom.outputDir`` wins when set; otherwise results go under the shared
-    checkpoint folder.
+    ``spark.nodeloom.outputDir`` wins when set; otherwise it lies under the shared root. Either
+    way later sessions with the same settings find it again.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not root:
-        root = os.path.join(checkpoint_dir(spark).replace("file:", ""), "nodeloom-output")
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(_shared_root(spark), "nodeloom-output")
     return os.path.join(root, job)
 
 

@@ -1,10 +1,13 @@
 """The salted shuffle form of every lookup join gives the same rows as the broadcast
 form. Tiny thresholds force hub keys to be split over several salts."""
 
-from nodeloom.operators import adjacency, labels, skew, transitions
-from nodeloom.plans.graph_jobs import edge_log_table, prepared_edge_log
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from nodeloom.operators import adjacency, labels, skew, transitions
+from nodeloom.operators.edges import merge_parallel_edges
+from nodeloom.plans.graph_jobs import edge_log_table, prepared_edge_log
 from tests.helpers import normalise, tables_dir
 
 
@@ -14,11 +17,19 @@ def same_rows(a, b):
         Counter(normalise(tuple(r), 9) for r in b.collect())
 
 
-def test_hot_keys_are_bounded(spark):
+def test_every_hot_key_is_split(spark):
     g = prepared_edge_log(spark, tables_dir("sf0.001"))
-    hot = skew.hot_keys(g, "src", rows_per_replica=5, max_keys=7)
-    rows = hot.collect()
-    assert 0 < len(rows) <= 7 and all(r["_replicas"] >= 2 for r in rows)
+    counts = {r["src"]: r["count"] for r in g.groupBy("src").count().collect()}
+    found = {r["src"]: r["_replicas"] for r in skew.hot_keys(g, "src", rows_per_replica=5).collect()}
+    assert set(found) == {k for k, n in counts.items() if n >= 5}
+    assert all(n == max(2, -(-counts[k] // 5)) for k, n in found.items())
+
+
+def test_pair_sums_do_not_depend_on_row_order(spark):
+    log = spark.range(4000).selectExpr("id % 7 AS src", "7 + id % 3 AS dst", "(id % 97) / 100.0D + 0.07D AS weight")
+    results = [{tuple(r) for r in merge_parallel_edges(rows).collect()}
+               for rows in (log, log.repartition(7), log.orderBy(F.desc("weight")).repartition(3))]
+    assert results[0] == results[1] == results[2]
 
 
 def test_edge_triplets_salted(spark):

@@ -63,10 +63,15 @@ def test_sparse_vectors_expand(spark):
     assert out == {"s": [0.0, 2.0, 0.0, 5.0], "d": [1.0, 2.0], "n": None}
 
 
-def test_four_way_alias_table():
-    accept, alias = sampling.build_alias(np.array([0.28, 0.32, 0.10, 0.30]))
-    assert accept == pytest.approx([1.0, 0.88, 0.4, 0.6], abs=1e-12)
-    assert list(alias) == [0, 0, 3, 1]
+def test_alias_tables_of_many_distributions_at_once():
+    rng = np.random.default_rng(4)
+    many = [rng.dirichlet(np.full(k, 0.3)) for k in rng.integers(1, 31, 300)] + [np.array([0.28, 0.32, 0.1, 0.3])]
+    sizes = [len(p) for p in many]
+    accept, alias = sampling.build_alias(np.concatenate(many), np.array(sizes))
+    assert accept.min() >= -1e-12 and accept.max() <= 1
+    cuts = np.cumsum(sizes)[:-1]
+    for probs, a, al in zip(many, np.split(accept, cuts), np.split(alias, cuts)):
+        assert (a + np.bincount(al, 1 - a, minlength=len(probs))) / len(probs) == pytest.approx(probs, abs=1e-9)
 
 
 @pytest.mark.parametrize("probs", [[1.0], [0.5, 0.5], [0.9, 0.05, 0.05], [0.0, 1.0, 0.0],
