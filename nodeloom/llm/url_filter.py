@@ -33,15 +33,15 @@ RULES = [
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Bits in words of 63, and the number of bits that each key sets."""
+    """Bits in words of 63, and the numbers of the hash functions that set a key's bits."""
 
     words: list[int]
-    hashes: int
+    hashes: range
 
     def holds(self, key: str | Column) -> Column:
         table = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
         found = F.lit(True)
-        for number in range(self.hashes):
+        for number in self.hashes:
             bit = _bit(key, number, len(self.words))
             found = found & (F.get(table, F.floor(bit / 63).cast("int")).bitwiseAND(_one(bit)) != 0)
         return found
@@ -56,11 +56,14 @@ def _bit(key: str | Column, number: int, words: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(number)), F.lit(63 * words))
 
 
-def bloom_filter(keys: DataFrame, count: int, false_share: float) -> BloomFilter:
-    """A filter over the column ``key`` that lets about ``false_share`` of other keys pass."""
-    hashes = max(1, round(-math.log2(false_share)))
-    words = -(-max(1, math.ceil(1.45 * hashes * count)) // 63)
-    bits = keys.select(F.explode(F.array(*(_bit("key", i, words) for i in range(hashes)))).alias("bit"))
+def bloom_filter(keys: DataFrame, count: int, false_share: float, first_hash: int = 0) -> BloomFilter:
+    """A filter over the column ``key`` that lets about ``false_share`` of other keys pass.
+
+    Filters of one cascade need different hash functions, or the same keys would pass them all.
+    """
+    hashes = range(first_hash, first_hash + max(1, round(-math.log2(false_share))))
+    words = -(-max(1, math.ceil(1.45 * len(hashes) * count)) // 63)
+    bits = keys.select(F.explode(F.array(*(_bit("key", i, words) for i in hashes))).alias("bit"))
     table = [0] * words
     for row in bits.groupBy(F.floor(F.col("bit") / 63).alias("word")).agg(F.bit_or(_one(F.col("bit"))).alias("bits")).collect():
         table[row["word"]] = row["bits"]
@@ -94,7 +97,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     filters: list[BloomFilter] = []
     share = min(0.5, n_in / max(1, n_out) / math.sqrt(2))
     while n_in:
-        filters.append(bloom_filter(ins, n_in, share))
+        filters.append(bloom_filter(ins, n_in, share, filters[-1].hashes.stop if filters else 0))
         outs = written(outs.filter(filters[-1].holds("key")), "passing-keys")
         ins, outs = outs, ins
         n_in, n_out, share = ins.count(), n_in, 0.5

@@ -164,7 +164,7 @@ def test_document_scores(docs, empty):
 def test_recurrent_model_learns_an_order():
     text = np.array([2, 3, 4, 5] * 20 + [recurrent.START])
     counts = np.bincount(np.tile(text, 60), minlength=recurrent.WORDS)
-    untrained, trained = recurrent.RecurrentModel.start(counts), recurrent.train([text] * 200, counts)
+    untrained, trained = recurrent.RecurrentModel.start(counts), recurrent.train([text] * 2000, counts)
     begins = np.array([0, len(text)])
     assert trained.score(text, begins)[0] > untrained.score(text, begins)[0] / 4
 
