@@ -39,11 +39,11 @@ def valid_non_loop(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def exact_sum(value: str | Column) -> Column:
-    """A sum of doubles that doesn't depend on the order of rows, for values of up to six
-    decimal places; others are added as doubles."""
+    """A sum of doubles that doesn't depend on the order of rows, for values below a billion
+    that 18 decimal places hold exactly; others are added as doubles."""
     value = F.col(value) if isinstance(value, str) else value
-    decimal = value.try_cast("decimal(28,6)")
-    fits = F.coalesce(decimal.cast("double") == value, F.lit(False))
+    decimal = value.try_cast("decimal(38,18)")
+    fits = F.coalesce((decimal.cast("double") == value) & (F.abs(value) < 1e9), F.lit(False))
     return (F.coalesce(F.sum(F.when(fits, decimal)).cast("double"), F.lit(0.0))
             + F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0)))
 
