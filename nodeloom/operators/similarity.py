@@ -1,5 +1,5 @@
 """Cosine similarity: scores, exact top-k joins, threshold joins and an approximate
-(random-hyperplane LSH) index.
+(k-means cells) index.
 
 Exact top-k is quadratic by nature. Instead of collecting the candidates to the driver,
 both sides are hashed into blocks of at most about ``block_rows`` vectors. Each
