@@ -4,9 +4,14 @@ whatever the batching, and a restart neither loses nor repeats rows."""
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pytest
+
+from nodeloom.operators.edges import prepare_graph
 from nodeloom.plans import graph_jobs
 from nodeloom.streaming import jobs
+from nodeloom.streaming.store import VersionedTable
 from tests.helpers import diff_rows, tables_dir
 
 
@@ -66,6 +71,47 @@ def test_refresh_rerun_applies_each_day_once(spark):
     assert diff_rows(again, graph_jobs.PREPARED_GRAPH_SQL, folder)["equal"]
 
 
+def edge_rows(spark, rows):
+    """An edge log from (day of March, src, dst, weight); made up for the test."""
+    return spark.createDataFrame([(s, d, w, day and datetime(2024, 3, day, 12)) for day, s, d, w in rows],
+                                 "src long, dst long, weight double, observed_at timestamp")
+
+
+def versions(folder):
+    return {int(name[2:]) for name in os.listdir(os.path.join(folder, "pairs"))}
+
+
+def test_refresh_merges_late_rows_and_earlier_days(spark, tmp_path):
+    store = str(tmp_path)
+    rows = [(5, 1, 2, 0.1), (5, 2, 1, 0.2), (6, 1, 2, 0.7), (6, 3, 4, None), (8, 2, 3, 1.5), (None, 5, 6, 1.0)]
+    late = [(5, 1, 2, 0.4), (2, 1, 9, 2.5), (8, 2, 2, 1.0), (8, 2, 3, -1.0)]
+    jobs.refresh_graph_by_day(spark, edge_rows(spark, rows), store)
+    newest = max(versions(store))
+    log = edge_rows(spark, rows + late)
+    for _ in range(2):
+        result = jobs.refresh_graph_by_day(spark, log, store)
+        assert sorted(result.collect()) == sorted(prepare_graph(log.drop("observed_at")).collect())
+        # Only the two days with new valid rows are merged, and only by the first of the two runs.
+        assert max(versions(store)) == newest + 2
+
+
+def test_refresh_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    log = edge_rows(spark, [(day, 1, 2 + day % 3, 0.1 * day) for day in range(1, 7)])
+    commit = VersionedTable.commit
+
+    def stopping(self, df, version):
+        if version == 3:
+            raise InterruptedError
+        commit(self, df, version)
+
+    monkeypatch.setattr(VersionedTable, "commit", stopping)
+    with pytest.raises(InterruptedError):
+        jobs.refresh_graph_by_day(spark, log, str(tmp_path))
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+    result = jobs.refresh_graph_by_day(spark, log, str(tmp_path))
+    assert sorted(result.collect()) == sorted(prepare_graph(log.drop("observed_at")).collect())
+
+
 def test_stream_from_a_table_folder(spark):
     src = tables_dir("sf0.001")
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
