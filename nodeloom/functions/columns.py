@@ -45,7 +45,7 @@ def invalid_reason(dst: str = "dst", weight: str = "weight") -> Column:
 
 def plain_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(col.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def dot(a: Column, b: Column) -> Column:

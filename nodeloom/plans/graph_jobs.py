@@ -338,9 +338,9 @@ SELECT raw_rows, invalid_rows, self_loops, pairs::BIGINT AS pairs, nodes, min_de
        median_degree, max_degree, (SELECT count(*) FROM c) AS capped_edges, tie_nodes, one_way_edges
 FROM raw, shape, ties, ow"""
 
-# Landed edge lines: fields split on runs of spaces and tabs.
+# Landed edge lines: white space at the ends goes, then runs of spaces and tabs split fields.
 EDGE_LINE_CLASSES_CTE = r"""
-f AS (SELECT file_name, line_no, line, regexp_extract_all(line, '[^ \t]+') AS fs FROM edge_lines),
+f AS (SELECT file_name, line_no, line, regexp_extract_all(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '[^ \t]+') AS fs FROM edge_lines),
 k AS (SELECT *, fs[1] AS f0, fs[2] AS f1, fs[3] AS f2, len(fs) AS n FROM f),
 cls AS (SELECT file_name, line_no, line, f0, f1, f2, n,
   CASE WHEN n = 0 THEN 'blank'

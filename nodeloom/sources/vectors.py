@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nodeloom.functions.columns import l2_norm
+from nodeloom.functions.columns import l2_norm, plain_digits
 
 
 def expand_vector(vec: Column) -> Column:
@@ -88,5 +88,5 @@ def vector_quality_report(node_vectors: DataFrame) -> DataFrame:
          .otherwise(F.size(F.filter(expanded, lambda x: x != F.lit(0.0)))).cast("int").alias("nonzeros"),
         F.when(v.isNull(), F.lit(None)).otherwise(l2_norm(expanded)).alias("norm"),
         F.col("copies").cast("bigint").alias("copies"),
-        F.coalesce(F.col("word").rlike("^[0-9]+$"), F.lit(False)).alias("plain_id"),
+        plain_digits(F.col("word")).alias("plain_id"),
     )
