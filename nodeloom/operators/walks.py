@@ -86,7 +86,7 @@ def _start_walks(adj: DataFrame, settings: WalkSettings, partitions: int | None
 def first_step(graph: DataFrame, settings: WalkSettings = WalkSettings()) -> DataFrame:
     """One first-order hop from every node, for each walk id: ``start, walk_id, next``."""
     settings.validate()
-    adj = _with_negated_sums(capped_adjacency(graph, settings.max_degree, settings.log_weight))
+    adj = _with_negated_sums(capped_adjacency(_standard_columns(graph), settings.max_degree, settings.log_weight))
     return _start_walks(adj, settings).select("start", "walk_id", "next")
 
 
@@ -202,9 +202,15 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
     return walks
 
 
-def _standard_columns(graph: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
-    return graph.select(F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst"),
-                        F.col(weight).cast("double").alias("weight"))
+def _standard_columns(graph: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
+    """The edge columns under their usual names. A null weight is 0; a negative or non-finite
+    one stops the job."""
+    value = F.coalesce(F.col(weight).cast("double"), F.lit(0.0))
+    usable = (value >= 0) & ~F.isnan(value) & (value < float("inf"))
+    return graph.select(
+        F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst"),
+        F.when(usable, value).otherwise(F.raise_error(F.lit("edge weights must be finite and at least 0")))
+        .alias("weight"))
 
 
 def deepwalk_walks(graph: DataFrame, settings: WalkSettings = WalkSettings(), src: str = "src",
@@ -235,7 +241,8 @@ def node2vec_walks_grid(graph: DataFrame, grid: list[tuple[float, float]],
         raise ValueError("grid must list at least one (p, q) setting")
     for p, q in grid:
         validate_bias(p, q)
-    walks = _run_walks(graph, settings, settings.walk_length, [(float(p), float(q)) for p, q in grid])
+    walks = _run_walks(_standard_columns(graph), settings, settings.walk_length,
+                       [(float(p), float(q)) for p, q in grid])
     if len(grid) == 1:
         walks = walks.select(F.lit(float(grid[0][0])).alias("p"), F.lit(float(grid[0][1])).alias("q"), "*")
     return walks

@@ -82,3 +82,14 @@ def test_grid_walks_equal_single_settings(graph):
         one = grid.where((F.col("p") == p) & (F.col("q") == q)).drop("p", "q")
         single = walks.node2vec_walks(graph, p, q)
         assert one.exceptAll(single).count() == 0 and single.exceptAll(one).count() == 0
+
+
+def test_null_weights_count_as_zero_and_bad_ones_stop_the_walk(spark):
+    edges = lambda weight: spark.createDataFrame([(1, 2, None), (1, 3, weight), (2, 1, 1.0), (3, 1, 1.0)],
+                                                 "src long, dst long, weight double")
+    settings = walks.WalkSettings(num_walks=5, walk_length=3)
+    paths = [r.path for r in walks.deepwalk_walks(edges(1.0), settings).where("start = 1").collect()]
+    assert paths == [[1, 3, 1]] * 5
+    for weight in (-1.0, float("nan"), float("inf")):
+        with pytest.raises(Exception, match="finite"):
+            walks.node2vec_walks(edges(weight), settings=settings).collect()
