@@ -102,7 +102,10 @@ def sampling_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: f
                                                  & (F.col("chance") > 0))
              .groupBy("source").agg(F.min_by("rank", F.struct(after, "rank")).alias("exception"))
              .withColumnRenamed("source", "name"))
-    return plan.join(swaps, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+    # As a written table it has a known size, so Spark sends it to the documents while it is
+    # small, rather than dealing a large source's documents to one task.
+    return written(plan.join(swaps, F.col("source").eqNullSafe(F.col("name")), "left").drop("name"),
+                   "complete-mixing-plan")
 
 
 def _size_and_random(seed: int) -> dict[str, Column]:
