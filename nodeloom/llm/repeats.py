@@ -28,9 +28,10 @@ LENGTH = 100
 
 OPEN, REPEATED, PARTLY = 0, 1, 2
 
-_COLUMNS = ["core", "reach", "doc_id", "start", "n"]
+# ``place`` holds both ``start`` and ``n``: start * BLOCK + n. That keeps shuffled rows short.
+_COLUMNS = ["core", "reach", "doc_id", "place"]
 _ARROW = pa.schema([(c, pa.int64()) for c in _COLUMNS] + [("state", pa.int8())])
-_SCHEMA = "core long, reach long, doc_id long, start long, n long, state byte"
+_SCHEMA = "core long, reach long, doc_id long, place long, state byte"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -139,8 +140,10 @@ def _settle(rows: DataFrame) -> DataFrame:
             _, sizes = _rank_in_core(arrays.levels[0])
             yield _batch(arrays.levels[0][:, sizes > 1], PARTLY)
 
-    left = rows.filter(F.col("state") == OPEN).repartition("core").mapInArrow(scan, _SCHEMA)
-    return left.union(rows.filter(F.col("state") != OPEN)).select("doc_id", "start", "n", "state")
+    left = rows.filter(F.col("state") == OPEN).select(_COLUMNS).repartition("core").mapInArrow(scan, _SCHEMA)
+    return left.union(rows.filter(F.col("state") != OPEN)).select(
+        "doc_id", F.shiftright("place", BLOCK.bit_length() - 1).alias("start"),
+        F.col("place").bitwiseAND(BLOCK - 1).alias("n"), "state")
 
 
 def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -159,7 +162,7 @@ def _suffix_rows(docs: DataFrame, length: int) -> DataFrame:
                 for row in range(first, last):
                     for at, block in _blocks(data[offsets[row]:offsets[row + 1]], length):
                         core, reach, start, n = kept_suffixes(block, length)
-                        found.append(np.stack([core, reach, np.full(len(core), ids[row]), start + at, n]))
+                        found.append(np.stack([core, reach, np.full(len(core), ids[row]), (start + at) * BLOCK + n]))
                 yield from _settle_batch(np.concatenate(found, axis=1))
 
     return docs.select("doc_id", "text").mapInArrow(sample, _SCHEMA)
@@ -180,7 +183,7 @@ def _string_rows(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
                     (hashes,) = window_hashes(block, [length])
                     here = at[(at >= begin) & (at < begin + len(hashes))]
                     found.append(np.stack([hashes[here - begin].view(np.int64), np.zeros_like(here),
-                                           np.full(len(here), doc_id.as_py()), here, np.ones_like(here)]))
+                                           np.full(len(here), doc_id.as_py()), here * BLOCK + 1]))
                     held += len(here)
                 if held > BLOCK:
                     yield from _settle_batch(np.concatenate(found, axis=1))
