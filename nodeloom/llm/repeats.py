@@ -169,13 +169,16 @@ def _suffix_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _string_rows(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
-    """A row for each string that partly repeated suffixes stand for."""
+    """A row for each string that partly repeated suffixes stand for.
+
+    Reads all columns of ``docs``, so that Spark can use its shuffled rows for later joins too.
+    """
     places = partly.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, held = [], 0
-            for doc_id, text, starts, ns in zip(*batch.columns):
+            for doc_id, text, starts, ns in zip(*(batch.column(c) for c in ("doc_id", "text", "starts", "ns"))):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 starts, ns = starts.values.to_numpy(), ns.values.to_numpy()
                 at = np.unique(np.repeat(starts, ns) + np.arange(ns.sum()) - np.repeat(np.cumsum(ns) - ns, ns))
@@ -191,7 +194,7 @@ def _string_rows(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
             if found:
                 yield from _settle_batch(np.concatenate(found, axis=1))
 
-    return docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(look_up, _SCHEMA)
+    return docs.join(places, "doc_id").mapInArrow(look_up, _SCHEMA)
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -223,7 +226,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     smaller hash are earlier, and of equal rows one is.
     """
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    docs = numbered(docs).select(F.struct(*names).alias("own"), F.col("number").alias("doc_id"), "text")
+    others = F.struct(*(c for c in names if c != "text")).alias("own")
+    docs = numbered(docs.select(others, "doc_id", "text")).filter(F.col("number").isNotNull()).select(
+        "own", F.col("number").alias("doc_id"), "text")
     found = repeated_strings(docs, length).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
 
@@ -241,14 +246,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     rows.append((kept, len(data), len(data) - len(kept), len(spans)))
                 kept, *counts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
-                    ["own", "kept", "n_bytes", "n_removed", "n_spans"])
+                    [*part.columns[:2], pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
+                    ["own", "text", "kept", "n_bytes", "n_removed", "n_spans"])
 
     zero = F.lit(0).cast("long")
-    schema = docs.select("own", F.lit(b"").alias("kept"), zero.alias("n_bytes"), zero.alias("n_removed"),
+    schema = docs.select("own", "text", F.lit(b"").alias("kept"), zero.alias("n_bytes"), zero.alias("n_removed"),
                          zero.alias("n_spans")).schema
     return docs.join(found, "doc_id", "left").select("own", "text", "starts", "ns").mapInArrow(
-        cut, schema).select("own.*", "kept", "n_bytes", "n_removed", "n_spans")
+        cut, schema).select(*(F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in names),
+                            "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
