@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,11 +129,17 @@ def _settle_batch(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _settle(rows: DataFrame) -> DataFrame:
-    """Compare what the batches left open; suffixes found nowhere else are dropped."""
+    """Compare what the batches left open; suffixes found nowhere else are dropped.
+
+    Settled rows pass through, spread over all tasks, so that ``rows`` is computed only once.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = SuffixArrays()
         for batch in batches:
-            for repeats in arrays.add(np.stack([batch.column(c).to_numpy() for c in _COLUMNS])):
+            is_open = pc.equal(batch.column("state"), OPEN)
+            yield batch.filter(pc.invert(is_open))
+            left = batch.filter(is_open)
+            for repeats in arrays.add(np.stack([left.column(c).to_numpy() for c in _COLUMNS])):
                 yield _batch(repeats, REPEATED)
         for repeats in arrays.finish():
             yield _batch(repeats, REPEATED)
@@ -140,8 +147,8 @@ def _settle(rows: DataFrame) -> DataFrame:
             _, sizes = _rank_in_core(arrays.levels[0])
             yield _batch(arrays.levels[0][:, sizes > 1], PARTLY)
 
-    left = rows.filter(F.col("state") == OPEN).select(_COLUMNS).repartition("core").mapInArrow(scan, _SCHEMA)
-    return left.union(rows.filter(F.col("state") != OPEN)).select(
+    place = F.when(F.col("state") == OPEN, F.col("core")).otherwise(F.xxhash64("doc_id", "place"))
+    return rows.repartition(place).mapInArrow(scan, _SCHEMA).select(
         "doc_id", F.shiftright("place", BLOCK.bit_length() - 1).alias("start"),
         F.col("place").bitwiseAND(BLOCK - 1).alias("n"), "state")
 
