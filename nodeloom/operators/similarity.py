@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
 from nodeloom.functions.columns import dot, l2_norm
+from nodeloom.operators.skew import materialize
 
 DEFAULT_BLOCK_ROWS = 4096
 SCORE_DECIMALS = 12
@@ -233,19 +234,29 @@ def similar_pairs_above(vectors: DataFrame, threshold: float, id_col: str = "wor
     v = (vectors.select(F.col(id_col).alias("id"), F.col(vector).alias("vec"))
          .where(F.col("vec").isNotNull())
          .where(F.exists("vec", lambda x: x != F.lit(0.0))))
-    q = v.select(F.col("id").alias("qid"), F.col("vec").alias("qvec"))
-    c = v.select(F.col("id").alias("cid"), F.col("vec").alias("cvec"))
+    v = materialize(v)
+    blocks = _block_counts(v.count(), block_rows)
+    v = v.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    # Every two blocks meet once, in the task named by the smaller and the larger of them.
+    lower = v.select("id", "vec", F.col("own").alias("low"),
+                     F.explode(F.sequence("own", F.lit(blocks - 1))).alias("high"))
+    upper = v.select("id", "vec", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"))
     schema = StructType([StructField("a", v.schema["id"].dataType),
                          StructField("b", v.schema["id"].dataType),
                          StructField("score", DoubleType())])
 
-    def emit(qids, cids, s):
-        qi, ci = np.nonzero(np.round(s, SCORE_DECIMALS) >= threshold)
-        a, b = qids[qi], cids[ci]
-        keep = a < b
-        return pd.DataFrame({"a": a[keep], "b": b[keep], "score": s[qi, ci][keep]})
-
-    return _all_pairs(q, c, block_rows, schema, emit)
+    def per_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": [], "score": []})
+        s = _scores(_matrix(left["vec"]), _matrix(right["vec"]))
+        i, j = np.nonzero(np.round(s, SCORE_DECIMALS) >= threshold)
+        x, y, score = left["id"].to_numpy()[i], right["id"].to_numpy()[j], s[i, j]
+        ordered = x < y
+        if key[0] == key[1]:
+            return pd.DataFrame({"a": x[ordered], "b": y[ordered], "score": score[ordered]})
+        return pd.DataFrame({"a": np.where(ordered, x, y), "b": np.where(ordered, y, x), "score": score})
+
+    return lower.groupBy("low", "high").cogroup(upper.groupBy("low", "high")).applyInPandas(per_block, schema)
 
 
 def nearest_to_vector(vectors: DataFrame, query: list[float], num: int,

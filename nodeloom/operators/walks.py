@@ -154,6 +154,8 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
     lookup = _Lookup(adj, settings, second_order)
     start = _start_walks(lookup.adj, settings, lookup.partitions)
     bias_cols = []
+    # Only second-order draws look back at the list of the node before.
+    last_list = [F.col("neighbor_ids").alias("prev_neighbors")] if second_order else []
     single = second_order and len(grid) == 1
     if single:
         # One setting: the bias stays a pair of literals, folded into the expressions.
@@ -169,8 +171,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
         *bias_cols, "start", "walk_id",
         F.when(F.col("next").isNotNull(), F.array("start", "next"))
          .otherwise(F.array("start")).alias("path"),
-        F.col("next").alias("cur"), F.col("start").alias("prev"),
-        F.col("neighbor_ids").alias("prev_neighbors"))
+        F.col("next").alias("cur"), F.col("start").alias("prev"), *last_list)
     for step in range(2, hops + 1):
         j = lookup.join(walks)
         u = _uniform(settings.seed, step)
@@ -185,8 +186,7 @@ def _run_walks(graph: DataFrame, settings: WalkSettings, hops: int,
         walks = j.select(
             *bias_cols, "start", "walk_id",
             F.when(nxt.isNotNull(), F.concat("path", F.array(nxt))).otherwise(F.col("path")).alias("path"),
-            nxt.alias("cur"), F.col("cur").alias("prev"),
-            F.col("neighbor_ids").alias("prev_neighbors"))
+            nxt.alias("cur"), F.col("cur").alias("prev"), *last_list)
         # With a broadcast lookup every task depends only on its own start rows, so a
         # lost task is recomputed alone; only the shuffled form has lineage to cut.
         if (not lookup.broadcast and settings.checkpoint_every > 0

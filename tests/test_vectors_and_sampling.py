@@ -121,3 +121,16 @@ def test_similar_pairs_threshold(spark):
 def test_nearest_to_vector_order(spark):
     out = similarity.nearest_to_vector(vec_df(spark, TINY), [1.0, 0.0], 3).collect()
     assert [(r.rank, r.word) for r in out] == [(1, "a"), (2, "e"), (3, "b")]
+
+
+def test_similar_pairs_are_the_same_in_many_blocks(spark):
+    vectors = [(f"w{i}", [float(i % 7), float(i % 5), 1.0]) for i in range(60)]
+    df = spark.createDataFrame(vectors, "word string, vector array<double>")
+
+    def cosine(x, y):
+        return np.dot(x, y) / np.linalg.norm(x) / np.linalg.norm(y)
+
+    expected = sorted((a, b) for a, x in vectors for b, y in vectors if a < b and round(cosine(x, y), 12) >= 0.97)
+    for block_rows in (7, 1000):
+        found = similarity.similar_pairs_above(df, 0.97, block_rows=block_rows).collect()
+        assert sorted((r.a, r.b) for r in found) == expected
