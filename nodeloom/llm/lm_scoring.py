@@ -3,7 +3,8 @@
 Word counts are taken over all training documents. The commonest words are known to every task;
 the counts of the others are joined to the documents that hold them. The recurrent model
 predicts the commonest words and one token for all others, whose own frequencies then tell
-which of them it is, so that every text has a proper probability.
+which of them it is, so that every text has a proper probability. It learns from all training
+documents too, in the tasks that read them.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodeloom.llm.recurrent import START, WORDS, RecurrentModel, train
+from nodeloom.llm.recurrent import RATE, START, WORDS, Learner, RecurrentModel
 from nodeloom.llm.tables import written
 from nodeloom.llm.text_hashing import row_slices, utf8_column, words_of_rows
 from nodeloom.session import read_table
 
 KNOWN_WORDS = 500_000
-TRAINING_TEXTS = 1500
+PARTS = 6
+WORDS_AT_ONCE = 1_000_000
 
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0)
@@ -95,20 +97,65 @@ class WordTable:
         return counts
 
 
-def fit(docs: DataFrame, table: WordTable, texts: int = TRAINING_TEXTS) -> RecurrentModel:
-    """Train the recurrent model on at most ``texts`` whole documents, picked by text hash."""
+def _number(docs: DataFrame, table: WordTable) -> DataFrame:
+    """``part`` and ``numbers`` (in the model, two bytes each) of each text; each task deals its
+    texts out evenly over the parts."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = 0
         for batch in batches:
-            found = [row for _, tokens, begins in _tokens(batch)
-                     for row in np.split(shared.value.find(tokens)[1].astype(np.int16), begins[1:-1])]
-            yield pa.record_batch({"pick": batch.column(0), "numbers": pa.array(found, pa.list_(pa.int16()))})
-
-    picked = docs.select(F.xxhash64("text").alias("pick"), "text").orderBy("pick").limit(texts)
-    numbered = picked.mapInArrow(number, "pick long, numbers array<short>").toArrow()
-    order = np.argsort(numbered["pick"].to_numpy(), kind="stable")
-    return train([numbered["numbers"][int(i)].values.to_numpy() for i in order], table.model_counts())
+            for _, tokens, begins in _tokens(batch):
+                numbers = np.split(shared.value.find(tokens)[1].astype(np.int16), begins[1:-1])
+                parts = np.arange(row, row + len(numbers)) % PARTS
+                row += len(numbers)
+                yield pa.record_batch({"part": pa.array(parts, pa.int32()),
+                                       "numbers": pa.array([n.tobytes() for n in numbers], pa.binary())})
+
+    return docs.select("text").mapInArrow(number, "part int, numbers binary")
+
+
+def _average(a: tuple[int, np.ndarray | None], b: tuple[int, np.ndarray | None]) -> tuple[int, np.ndarray | None]:
+    """Mean of two learners' states, weighted by the words that each learned from."""
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    words = a[0] + b[0]
+    return words, a[1] + (b[1] - a[1]) * np.float32(b[0] / words)
+
+
+def fit(docs: DataFrame, table: WordTable) -> RecurrentModel:
+    """Train the recurrent model on all texts, where they lie.
+
+    The texts are learned in ``PARTS`` parts. For each, every task goes on from the common state
+    with its own texts; then the states are averaged in a tree, so that the driver receives few
+    of them however many tasks there are.
+    """
+    context = docs.sparkSession.sparkContext
+    numbered = written(_number(docs, table), "numbered-words")
+    state = Learner.start(table.model_counts()).state
+    for part in range(PARTS):
+        shared = context.broadcast(state)
+        rate = RATE * (1 - part / PARTS)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            learner, held, size, words = Learner(shared.value.copy()), [], 0, 0
+            for batch in batches:
+                for text in batch.column("numbers"):
+                    held.append(text.as_py())
+                    size += len(held[-1]) // 2
+                    if size >= WORDS_AT_ONCE:
+                        learner.learn(np.frombuffer(b"".join(held), np.int16), rate)
+                        held, size, words = [], 0, words + size
+            learner.learn(np.frombuffer(b"".join(held), np.int16), rate)
+            if words + size:
+                yield pa.record_batch({"words": pa.array([words + size]), "state": pa.array([learner.state.tobytes()])})
+
+        learned = numbered.filter(F.col("part") == part).select("numbers").mapInArrow(learn, "words long, state binary")
+        states = learned.rdd.map(lambda r: (r["words"], np.frombuffer(r["state"], np.float32).reshape(3, -1)))
+        words, found = states.treeAggregate((0, None), _average, _average, depth=3)
+        state = found if words else state
+        shared.unpersist()
+    return Learner(state.copy()).model
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ first, then a word within it, so that a step costs two short softmaxes instead o
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,14 @@ WORDS = CLASSES * CLASS_WORDS
 HIDDEN = 32
 START = 1  # the number of the token that ends a text; it also stands before each text
 
+RATE = 0.01
+
 _POSITIONS = 32_768
+_FEWEST_STREAMS, _MOST_STREAMS, _STREAM_WORDS = 8, 256, 2500
+_SHAPES = {
+    "word_gates": (WORDS, 3 * HIDDEN), "recurrence": (HIDDEN, 3 * HIDDEN), "class_weights": (HIDDEN, CLASSES),
+    "class_bias": (CLASSES,), "word_weights": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+_SIZE = sum(math.prod(shape) for shape in _SHAPES.values())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -117,46 +125,78 @@ class RecurrentModel:
         return out
 
 
-def train(texts: list[np.ndarray], counts: np.ndarray, streams: int = 32, window: int = 20,
-          rate: float = 0.01) -> RecurrentModel:
-    """Learn from texts that each end with ``START``, by truncated backpropagation.
+class Learner:
+    """A model in training, with running means of its gradients and of their squares.
 
-    The texts run one after another through parallel streams. The state is carried from window
-    to window and cleared after each text; gradients end at the window's edge.
+    All of it is one array, ``state``, so that learners that saw different texts can be averaged.
+    The last entry's gradient is always 1; its means tell how far the others have filled up.
     """
-    model = RecurrentModel.start(counts)
-    words = np.concatenate(texts).astype(np.int64) if texts else np.zeros(0, np.int64)
-    steps = len(words) // streams
-    if steps < 2:
-        return model
-    words = words[:steps * streams].reshape(streams, steps).T
-    state = np.zeros((streams, HIDDEN), np.float32)
-    names = ["word_gates", "recurrence", "class_weights", "class_bias", "word_weights", "word_bias"]
-    means = {n: np.zeros_like(getattr(model, n)) for n in names}
-    squares = {n: np.zeros_like(getattr(model, n)) for n in names}
-    rounds = range(0, steps - 1, window)
-    for turn, at in enumerate(rounds):
-        given, wanted = words[at:at + window], words[at + 1:at + window + 1]
-        given = given[:len(wanted)]
+
+    def __init__(self, state: np.ndarray):
+        self.state = state
+        self.model = RecurrentModel(*_views(state[0]))
+
+    @classmethod
+    def start(cls, counts: np.ndarray) -> Learner:
+        learner = cls(np.zeros((3, _SIZE + 1), np.float32))
+        for value, first in zip(_views(learner.state[0]), vars(RecurrentModel.start(counts)).values()):
+            value[:] = first
+        return learner
+
+    def learn(self, words: np.ndarray, rate: float, window: int = 20) -> None:
+        """One pass over texts that each end with ``START``, by truncated backpropagation.
+
+        The texts run one after another through parallel streams. The state is carried from
+        window to window and cleared after each text; gradients end at the window's edge. The
+        more words, the more streams; the last one is filled up with words from the beginning.
+        """
+        if not len(words):
+            return
+        streams = min(len(words), max(_FEWEST_STREAMS, min(_MOST_STREAMS, len(words) // _STREAM_WORDS)))
+        wanted = np.resize(words.astype(np.int64), (streams, -(-len(words) // streams)))
+        given = np.roll(wanted.ravel(), 1).reshape(wanted.shape)
+        given[0, 0] = START
+        given, wanted = given.T.copy(), wanted.T.copy()
+        hidden = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, len(wanted), window):
+            hidden = self._update(given[at:at + window], wanted[at:at + window], hidden, rate)
+
+    def _update(self, given: np.ndarray, wanted: np.ndarray, hidden: np.ndarray, rate: float) -> np.ndarray:
         states, kept = [], []
         for row in given:
-            state = state * (row != START)[:, None].astype(np.float32)
-            state, parts = model.step(row, state)
-            states.append(state)
+            hidden = hidden * (row != START)[:, None]
+            hidden, parts = self.model.step(row, hidden)
+            states.append(hidden)
             kept.append(parts)
         gradient: dict[str, np.ndarray] = {}
-        model.log_chances(np.concatenate(states), wanted.ravel(), gradient)
-        by_state = gradient.pop("states").reshape(len(given), streams, HIDDEN)
-        _back(model, kept, by_state, gradient)
-        now = rate * (1 - turn / len(rounds))
-        for name in names:
-            g = gradient[name] / wanted.size
-            means[name] += 0.1 * (g - means[name])
-            squares[name] += 0.01 * (g * g - squares[name])
-            scale = np.sqrt(1 - 0.99 ** (turn + 1)) / (1 - 0.9 ** (turn + 1))
-            value = getattr(model, name)
-            value -= (now * scale * means[name] / (np.sqrt(squares[name]) + 1e-6)).astype(np.float32)
-    return model
+        self.model.log_chances(np.concatenate(states), wanted.ravel(), gradient)
+        by_state = gradient.pop("states").reshape(len(given), -1, HIDDEN)
+        _back(self.model, kept, by_state, gradient)
+        g = np.concatenate([*(gradient[name].ravel() for name in _SHAPES), [wanted.size]], dtype=np.float32)
+        g /= np.float32(wanted.size)
+        values, means, squares = self.state
+        means += np.float32(0.1) * (g - means)
+        squares += np.float32(0.01) * (g * g - squares)
+        step = np.sqrt(squares)
+        step += np.float32(1e-6)
+        np.divide(means, step, out=step)
+        step *= np.float32(rate * np.sqrt(squares[-1]) / means[-1])
+        values -= step
+        return hidden
+
+
+def _views(values: np.ndarray) -> list[np.ndarray]:
+    """The parameters of a model as parts of one array."""
+    ends = np.cumsum([math.prod(shape) for shape in _SHAPES.values()])
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends), _SHAPES.values())]
+
+
+def train(texts: list[np.ndarray], counts: np.ndarray, passes: int = 4, rate: float = RATE) -> RecurrentModel:
+    """Learn in this process from texts that each end with ``START``."""
+    learner = Learner.start(counts)
+    for part in range(passes):
+        learner.learn(np.concatenate([np.zeros(0, np.int64), *texts[part::passes]]), rate * (1 - part / passes))
+    return learner.model
 
 
 def _back(model: RecurrentModel, kept: list[tuple], by_state: np.ndarray, gradient: dict) -> None:
@@ -164,13 +204,18 @@ def _back(model: RecurrentModel, kept: list[tuple], by_state: np.ndarray, gradie
     gradient["word_gates"] = np.zeros_like(model.word_gates)
     gradient["recurrence"] = np.zeros_like(model.recurrence)
     later = np.zeros_like(by_state[0])
+    given, by_given = [], []
     for (words, before, keep, reset, new, past), own in zip(reversed(kept), by_state[::-1]):
         error = own + later
         by_new = error * (1 - keep) * (1 - new ** 2)
         by_keep = error * (before - new) * keep * (1 - keep)
         by_reset = by_new * past * reset * (1 - reset)
-        gates = np.concatenate([by_keep, by_reset, by_new], axis=1)
-        np.add.at(gradient["word_gates"], words, gates)
+        given.append(words)
+        by_given.append(np.concatenate([by_keep, by_reset, by_new], axis=1))
         gates = np.concatenate([by_keep, by_reset, by_new * reset], axis=1)
         gradient["recurrence"] += before.T @ gates
         later = (error * keep + gates @ model.recurrence.T) * (words != START)[:, None]
+    words = np.concatenate(given)
+    order = np.argsort(words, kind="stable")
+    first = np.flatnonzero(np.diff(words[order], prepend=-1))
+    gradient["word_gates"][words[order[first]]] = np.add.reduceat(np.concatenate(by_given)[order], first)

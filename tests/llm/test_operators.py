@@ -7,7 +7,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nodeloom.llm import (
@@ -169,6 +171,18 @@ def test_recurrent_model_learns_an_order():
     assert trained.score(text, begins)[0] > untrained.score(text, begins)[0] / 4
 
 
+def test_recurrent_model_learns_from_every_document(spark):
+    """Copies of a text whose hash comes first don't keep the order of another text's words from being learned."""
+    common, rare = "a b c d", "e f g h i j k l " * 20
+    rows = spark.range(6000).selectExpr(f"if(id % 30 = 0, '{rare}', '{common}') as text").repartition(3)
+    assert rows.orderBy(F.xxhash64("text")).first().text == common
+    table = lm_scoring.WordTable.collect(lm_scoring.count_words(rows))
+    untrained, trained = recurrent.RecurrentModel.start(table.model_counts()), lm_scoring.fit(rows, table)
+    _, words, begins = next(lm_scoring._tokens(pa.record_batch({"text": pa.array([rare])})))
+    numbers = table.find(words)[1]
+    assert trained.score(numbers, begins)[0] > untrained.score(numbers, begins)[0] / 4
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_groups_match_brute_force(docs, odd_docs, empty, size, percent):
     sets = {}
