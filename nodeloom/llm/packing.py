@@ -60,8 +60,10 @@ class _WordIds(dict):
         self._known_parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if ord(max(word)) < _LATIN_END and "<|" not in word:
-            found = b"".join([self._part_ids(p) for p in self._parts(word.lower())])
+        # Some Latin capitals have small letters beyond the table, such as U+0130 and U+018F.
+        lower = word.lower()
+        if ord(max(word)) < _LATIN_END and ord(max(lower)) < _LATIN_END and "<|" not in word:
+            found = b"".join([self._part_ids(p) for p in self._parts(lower)])
         else:
             found = self.whole(word)
         self[word] = found

@@ -70,6 +70,14 @@ def test_packing_keeps_all_ids_and_needs_few_sequences(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_keeps_ids_of_capitals_with_small_letters_beyond_latin():
+    path = packing.default_tokenizer()
+    tokenizer, words = Tokenizer.from_file(path), packing.WordTokenizer(open(path, encoding="utf-8").read())
+    for code in range(0x21, 0x250):
+        text = f"a{chr(code)}b {chr(code)}"
+        assert words.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
+
+
 def test_language_model_tells_held_out_texts_apart(spark, empty):
     draw = random.Random(2)
     make = lambda letters: "".join(draw.choice(letters) for _ in range(80))
