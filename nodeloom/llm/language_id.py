@@ -140,14 +140,14 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     Document frequencies cover all rows. The classifier sees at most ``per_language`` documents
     of each language, picked by the hash of their text; every fifth of them sets the
     temperature instead of being trained on. Only documents whose hashes lie in a range that
-    holds about four times as many are put in order, however common a language is.
+    holds about four times as many different texts are put in order, however common a language is.
     """
     docs = docs.select("text", "lang").dropna()
     n_docs, frequencies = document_frequencies(docs)
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("docs"))  # one row per language
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))  # one row per language
     place = F.shiftrightunsigned("pick", 12) / float(1 << 52)
     picks = docs.select("lang", F.xxhash64("text").alias("pick")).join(F.broadcast(sizes), "lang").filter(
-        place * F.col("docs") < 4 * per_language).select("lang", "pick").distinct()
+        place * F.col("texts") < 4 * per_language).select("lang", "pick").distinct()
     order = Window.partitionBy("lang").orderBy("pick")
     picks = picks.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
     chosen = docs.withColumn("pick", F.xxhash64("text")).join(

@@ -78,6 +78,12 @@ def test_packing_keeps_ids_of_capitals_with_small_letters_beyond_latin():
         assert words.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
 
 
+def test_copies_do_not_keep_a_language_from_being_learned(spark):
+    frame = spark.range(40_000).selectExpr(
+        "concat('some words ', if(id % 2 = 0, id % 10, id)) as text", "if(id % 2 = 0, 'copied', 'varied') as lang")
+    assert language_id.fit_language_model(frame, 5).languages == ["copied", "varied"]
+
+
 def test_language_model_tells_held_out_texts_apart(spark, empty):
     draw = random.Random(2)
     make = lambda letters: "".join(draw.choice(letters) for _ in range(80))
