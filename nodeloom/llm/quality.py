@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodeloom.llm.tables import written
 from nodeloom.session import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -23,10 +24,10 @@ SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 BUCKETS = 10_000
-TRUSTED_SAMPLE = 20_000
-# A kept document's mean log ratio is at most so many standard deviations below the mean of
-# the trusted documents.
-MOST_DEVIATIONS = 6
+LABELLED_SAMPLE = 20_000
+# A bucket counts if the trusted documents hold so many standard deviations more or less of it
+# than all documents do.
+LEAST_DEVIATIONS = 3
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
@@ -37,34 +38,46 @@ def _with_words(docs: DataFrame) -> DataFrame:
 def _ngrams() -> Column:
     """Buckets of the words and of the pairs of neighbouring words in ``words``."""
     words, pairs = F.col("words"), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
-    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
+    half = BUCKETS // 2  # the many different pairs would blur the words' counts
+    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(half)).cast("int")
     return F.concat(F.transform(words, lambda w: bucket(w)),
-                    F.transform(pairs, lambda w, i: bucket(w, F.get("words", i + 1))))
+                    F.transform(pairs, lambda w, i: bucket(w, F.get("words", i + 1)) + half))
 
 
-def trusted_sample(trusted_ids: DataFrame, most: int = TRUSTED_SAMPLE) -> DataFrame:
-    """At most ``most`` of the ids in ``doc_id``, picked by hash, as ``trusted_id``."""
-    return (trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct().dropna()
-            .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most))
+def labelled_sample(trusted_ids: DataFrame, rejected_ids: DataFrame, most: int = LABELLED_SAMPLE) -> DataFrame:
+    """At most ``most`` ids of each kind, picked by hash: ``labelled_id``, ``good`` and ``counted``.
+
+    Ids come from ``doc_id``; one of both kinds is rejected. Four fifths of the trusted ones are
+    ``counted`` for the ratios; all others set the threshold, as texts that the ratios don't know.
+    """
+    def pick(ids: DataFrame, good: bool) -> DataFrame:
+        return (ids.select(F.col("doc_id").alias("labelled_id")).distinct().dropna()
+                .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most).withColumn("good", F.lit(good)))
+
+    trusted = pick(trusted_ids.join(rejected_ids.select("doc_id"), "doc_id", "left_anti"), True)
+    counted = F.col("good") & (F.pmod(F.xxhash64(F.lit("counted"), "labelled_id"), F.lit(5)) > 0)
+    return trusted.union(pick(rejected_ids, False)).withColumn("counted", counted)
 
 
 def log_ratios(docs: DataFrame, sample: DataFrame) -> list[float]:
-    """For each bucket, the log of its probability in the sampled documents over that in all.
+    """For each bucket, the log of its probability in the counted documents over that in all.
 
-    One is added to each count. Without any trusted document all ratios are 0.
+    One is added to each count. Ratios that chance may explain are 0, and so are all without any
+    trusted document.
     """
     flagged = docs.select("doc_id", "text").join(
-        F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left")
-    ngrams = _with_words(flagged).select(F.explode(_ngrams()).alias("bucket"), "trusted_id")
-    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted_id").alias("trusted"))
+        F.broadcast(sample.filter("counted")), F.col("doc_id") == F.col("labelled_id"), "left")
+    ngrams = _with_words(flagged).select(F.explode(_ngrams()).alias("bucket"), "labelled_id")
+    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("labelled_id").alias("trusted"))
     raw, trusted = [1] * BUCKETS, [1] * BUCKETS
     for row in counts.collect():  # one row for each bucket at most
         raw[row["bucket"]] += row["raw"]
         trusted[row["bucket"]] += row["trusted"]
     if sum(trusted) == BUCKETS:
         return [0.0] * BUCKETS
-    shift = math.log(sum(raw) / sum(trusted))
-    return [math.log(t / r) + shift for t, r in zip(trusted, raw)]
+    share = sum(trusted) / sum(raw)
+    return [math.log(t / (r * share)) if abs(t - r * share) >= LEAST_DEVIATIONS * math.sqrt(t + r * share * share)
+            else 0.0 for t, r in zip(trusted, raw)]
 
 
 def _ratio(ratios: list[float]) -> Column:
@@ -75,18 +88,26 @@ def _ratio(ratios: list[float]) -> Column:
 
 
 def least_ratio(docs: DataFrame, sample: DataFrame, ratios: list[float]) -> float:
-    """The threshold that the trusted documents of enough words set. Their ratios are summed as
-    whole millionths, so that the order of the rows has no influence."""
-    trusted = docs.select("doc_id", "text").join(
-        F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left_semi")
-    millionths = F.round(_ratio(ratios) * 1_000_000).cast("decimal(18,0)")
-    n, total, squares = (_with_words(trusted).filter(F.size("words") >= FEWEST_WORDS)
-                         .withColumn("ngrams", _ngrams()).select(millionths.alias("r"))
-                         .agg(F.count("r"), F.sum("r"), F.sum(F.col("r") * F.col("r"))).first())
-    if not n:
+    """The threshold that tells labelled documents of enough words apart best: the share of good
+    ones that reach it and the share of bad ones below it have the largest sum."""
+    judged = docs.select("doc_id", "text").join(
+        F.broadcast(sample.filter("not counted")), F.col("doc_id") == F.col("labelled_id"))
+    rows = (_with_words(judged).filter(F.size("words") >= FEWEST_WORDS).withColumn("ngrams", _ngrams())
+            .groupBy("labelled_id", "good").agg(F.min(_ratio(ratios)).alias("ratio"))
+            .select("ratio", "good").collect())  # one row for each sampled id at most
+    n_good = sum(row["good"] for row in rows)
+    n_bad = len(rows) - n_good
+    if not n_good or not n_bad:
         return -math.inf
-    mean = float(total) / n
-    return (mean - MOST_DEVIATIONS * math.sqrt(max(0.0, float(squares) / n - mean * mean))) / 1_000_000
+    change = dict.fromkeys((row["ratio"] for row in rows), 0.0)
+    for row in rows:
+        change[row["ratio"]] += -1 / n_good if row["good"] else 1 / n_bad
+    least, best, gain = -math.inf, 0.0, 0.0
+    for ratio in sorted(change):
+        if gain > best:
+            least, best = ratio, gain
+        gain += change[ratio]
+    return least
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
@@ -122,15 +143,16 @@ def rule_counts(docs: DataFrame) -> DataFrame:
             .drop("windows", "lines", "placed", "repeats"))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rejected_ids: DataFrame | None = None) -> DataFrame:
     """The counts of ``rule_counts`` with ``base_failed``, ``kept`` and ``ratio``, by ``doc_id``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated windows.
-    ``kept``: the rules hold and the mean log ratio reaches ``least_ratio``; without trusted
-    documents, the rules decide alone. The raw side of the ratio counts every document.
+    ``kept``: the rules hold and the mean log ratio reaches ``least_ratio``, which
+    trusted and rejected documents set; without either of them, the rules decide alone. The raw side of the ratio counts every document.
     Repeated rows are judged one by one; other columns are ignored.
     """
-    sample = trusted_sample(trusted_ids)
+    sample = written(labelled_sample(
+        trusted_ids, trusted_ids.limit(0) if rejected_ids is None else rejected_ids), "labelled")
     ratios = log_ratios(docs, sample)
     least = least_ratio(docs, sample, ratios)
     failed = (F.col("n_words") < FEWEST_WORDS) | (
@@ -143,6 +165,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 
 def judge_document_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the whole ``documents`` table; those labelled as good are the trusted collection."""
-    trusted = read_table(spark, tables_dir, "labels").filter("quality = 1")
-    return judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+    """Judge the whole ``documents`` table; those labelled as good and not toxic are the trusted
+    collection, and those labelled as bad or toxic are to be rejected."""
+    labels = read_table(spark, tables_dir, "labels")
+    return judge_quality(read_table(spark, tables_dir, "documents"), labels.filter("quality = 1 and toxic = 0"),
+                         labels.filter("quality = 0 or toxic = 1"))

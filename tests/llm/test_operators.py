@@ -109,6 +109,20 @@ def test_quality_counts(docs, empty):
     assert quality.judge_quality(empty, empty).count() == 0
 
 
+def test_quality_rejects_held_out_bad_documents(spark):
+    """Texts are made up: every third one has insults among its words, and all have the same other words."""
+    draw = random.Random(4)
+    usual, insults = [f"word{i}" for i in range(60)], ["madeupinsult", "madeupslur", "madeupcurse"]
+    rows = [(i, " ".join(draw.choice(insults if i % 3 == 0 and draw.random() < 0.1 else usual) for _ in range(90)))
+            for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = frame.filter("doc_id < 600")
+    judged = quality.judge_quality(frame, labelled.filter("doc_id % 3 > 0"), labelled.filter("doc_id % 3 = 0"))
+    kept = {r.doc_id: r.kept for r in judged.collect()}
+    assert sum(kept[i] for i in range(600, 900) if i % 3) >= 190
+    assert sum(kept[i] for i in range(600, 900, 3)) <= 5
+
+
 @pytest.mark.parametrize("part_chars", [7, 1 << 20])
 def test_archive_round_trip(spark, tmp_path, part_chars):
     payloads = ["a\r\n", "a\r\n\r\n", "\r\n\r\nWARC/1.1\r\n", "é" * 50, "same" * 9, "same" * 9, None, "", "\n"]
