@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from nodeloom.llm import (
     components, language_id, lm_scoring, mixing, packing, posting_lists, quality, recurrent, repeats, similar_texts,
     url_filter, warc)
@@ -84,6 +85,11 @@ def test_copies_do_not_keep_a_language_from_being_learned(spark):
     assert language_id.fit_language_model(frame, 5).languages == ["copied", "varied"]
 
 
+def test_documents_stay_if_none_names_its_language(spark):
+    frame = spark.createDataFrame([(1, "été", None, "", 0), (2, "12 !", None, "", 0), (3, None, None, "", 0)], COLUMNS)
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()] == [1]
+
+
 def test_language_model_tells_held_out_texts_apart(spark, empty):
     draw = random.Random(2)
     make = lambda letters: "".join(draw.choice(letters) for _ in range(80))
