@@ -10,6 +10,7 @@ Words are told apart by 64-bit hashes and spelled out for the phrases found alon
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ MOST_PHRASES = 2000
 NO_LANGUAGE = "und"
 PADDING = 0
 # Windows that a task counts before it hands them on.
-HELD_WINDOWS = 4_000_000
+HELD_WINDOWS = 1_000_000
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Bytes as they count: A to Z lower-cased, every end of a piece a line feed, tabs blanks.
@@ -61,35 +62,33 @@ def _windows(words: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
 
 def _merged(langs: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Equal windows of one language as one row, in the order of their first words."""
-    key = langs.astype(np.uint64)
+    key = langs.view(np.uint64)
     for k in range(windows.shape[1]):
         key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + windows[:, k])
     order = np.argsort(key)
     begins = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])) if len(key) else order
     sums = np.add.reduceat(counts[order], begins) if len(key) else counts
     one = order[begins]
-    by_word = np.lexsort((windows[one, 0], langs[one]))
+    by_word = np.argsort(windows[one, 0])
     return langs[one][by_word], windows[one][by_word], sums[by_word]
 
 
 def count_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang``, the hashes ``w1``, ``w2`` and so on, and ``n``; each task merges equal windows."""
+    """``lang`` as in ``docs``, a long, the hashes ``w1``, ``w2`` and so on, and ``n``; each task merges equal windows."""
     names = [f"w{k + 1}" for k in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
         held, size = [], 0
 
         def merged() -> Iterator[pa.RecordBatch]:
             langs, windows, counts = _merged(*map(np.concatenate, zip(*held)))
             for at in range(0, len(langs), 100_000):
                 part = slice(at, at + 100_000)
-                lang = pa.DictionaryArray.from_arrays(langs[part], pa.array(list(known), pa.string())).cast(pa.string())
                 columns = [pa.array(np.ascontiguousarray(windows[part, k]).view(np.int64)) for k in range(longest)]
-                yield pa.record_batch([lang, *columns, pa.array(counts[part])], ["lang", *names, "n"])
+                yield pa.record_batch([pa.array(langs[part]), *columns, pa.array(counts[part])], ["lang", *names, "n"])
 
         for batch in batches:
-            row_langs = np.array([known.setdefault(lang, len(known)) for lang in batch["lang"].to_pylist()], np.int32)
+            row_langs = batch["lang"].to_numpy()
             for _, _, words, rows, pieces in _words(batch):
                 if len(words):
                     held.append((row_langs[rows], _windows(words, pieces, longest), np.ones(len(words), np.int64)))
@@ -100,22 +99,45 @@ def count_windows(docs: DataFrame, longest: int) -> DataFrame:
         if held:
             yield from merged()
 
-    return docs.mapInArrow(count, f"lang string, {', '.join(f'{w} long' for w in names)}, n long")
+    return docs.mapInArrow(count, f"lang long, {', '.join(f'{w} long' for w in names)}, n long")
+
+
+def _cut_rare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Replace all but the first word by padding where the first two words occur together less than
+    ``least`` times. Rows come in the order of ``pair``, a hash of their first two words.
+
+    Rows of a pair that is still below ``least`` wait for the next batch, and there are fewer than ``least`` of them.
+    """
+    waiting, frequent = None, None
+    for batch in itertools.chain(batches, [None]):
+        rows = np.stack([c.to_numpy() for c in batch.columns]) if batch else np.zeros((0, 0), np.int64)
+        if waiting is not None:
+            rows = np.concatenate([waiting, rows], axis=1) if batch else waiting
+        if not rows.size:
+            continue
+        pair, n = rows[0], rows[-1]
+        begins = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+        enough = np.add.reduceat(n, begins) >= least
+        enough[0] |= pair[0] == frequent
+        ready = len(pair) if enough[-1] or not batch else begins[-1]
+        frequent = pair[-1] if enough[-1] else None
+        waiting = rows[:, ready:] if ready < len(pair) else None
+        lengths = np.diff(np.append(begins, len(pair)))
+        columns = [*rows[1:3], *np.where(np.repeat(enough, lengths), rows[3:-1], PADDING), n]
+        yield pa.record_batch([pa.array(c[:ready]) for c in columns], ["lang", *[f"w{k}" for k in range(1, len(columns) - 1)], "n"])
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase`` (an array of word hashes) and ``n``: all single words, and all phrases of
     up to ``longest`` words that occur ``least`` times."""
     words = [f"w{k + 1}" for k in range(longest)]
-    # Windows that begin with the same two words meet in one task, so all sums below need no other shuffle.
-    windows = count_windows(docs, longest).repartition("lang", *words[:2]).groupBy("lang", *words).agg(F.sum("n").alias("n"))
-    for k in range(2, longest):
-        total = F.sum("n").over(Window.partitionBy("lang", *words[:k]))
-        windows = windows.withColumn(f"n{k}", total)
-    totals = {k: F.col(f"n{k}") for k in range(2, longest)} | {longest: F.col("n")}
-    frequent = [F.when(totals[k] >= least, F.col(words[k - 1])).otherwise(PADDING).alias(words[k - 1])
-                for k in range(2, longest + 1)]
-    kept = windows.select("lang", "w1", *frequent, "n").groupBy("lang", *words).agg(F.sum("n").alias("n"))
+    windows = count_windows(docs, longest).repartition("lang", *words[:2])
+    windows = windows.select(F.xxhash64("lang", *words[:2]).alias("pair"), "lang", *words, "n").sortWithinPartitions("pair")
+    kept = windows.mapInArrow(lambda batches: _cut_rare(batches, least), windows.drop("pair").schema)
+    kept = kept.groupBy("lang", *words).agg(F.sum("n").alias("n"))
+    if longest > 2:
+        last = F.when(F.col("n") >= least, F.col(words[-1])).otherwise(PADDING)
+        kept = kept.withColumn(words[-1], last)
     sums = kept.rollup("lang", *words).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # A rollup row that leaves out k columns has the bits of the last k set.
     length = longest - F.bit_count("left_out")
@@ -194,11 +216,14 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     Phrases that mostly occur as part of a longer one are dropped. A null ``lang`` counts as
     ``und``, a null text as empty. Repeated rows count each time, and other columns are ignored.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    named = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("name"), "text")
+    docs = named.select(F.xxhash64("name").alias("lang"), "text")
     counts = written(count_phrases(docs, longest, least), "phrase-counts")
     totals = counts.where(F.size("phrase") == 1).groupBy("lang").agg(F.sum("n").alias("total"))
-    found = without_fragments(weakest_cuts(counts, least), longest, percent)
-    found = _spelled(found, docs).join(F.broadcast(totals), "lang")  # a row for each language
+    found = written(weakest_cuts(counts, least), "phrase-scores")
+    found = written(without_fragments(found, longest, percent), "whole-phrases")
+    names = named.select("name").distinct().select("name", F.xxhash64("name").alias("lang"))
+    found = _spelled(found, docs).join(totals.join(names, "lang"), "lang").withColumn("lang", F.col("name"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select(
         "lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
