@@ -29,6 +29,8 @@ NO_LANGUAGE = "und"
 PADDING = 0
 # Windows that a task counts before it hands them on.
 HELD_WINDOWS = 1_000_000
+# Tasks over which the windows of one first word are spread.
+WORD_PARTS = 16
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Bytes as they count: A to Z lower-cased, every end of a piece a line feed, tabs blanks.
@@ -61,7 +63,7 @@ def _windows(words: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
 
 
 def _merged(langs: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal windows of one language as one row, in the order of their first words."""
+    """Equal windows of one language as one row, ordered by their first words, which compresses well."""
     key = langs.view(np.uint64)
     for k in range(windows.shape[1]):
         key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + windows[:, k])
@@ -69,7 +71,7 @@ def _merged(langs: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> tuple
     begins = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])) if len(key) else order
     sums = np.add.reduceat(counts[order], begins) if len(key) else counts
     one = order[begins]
-    by_word = np.argsort(windows[one, 0])
+    by_word = np.lexsort((windows[one, 1 % windows.shape[1]], windows[one, 0]))
     return langs[one][by_word], windows[one][by_word], sums[by_word]
 
 
@@ -102,42 +104,51 @@ def count_windows(docs: DataFrame, longest: int) -> DataFrame:
     return docs.mapInArrow(count, f"lang long, {', '.join(f'{w} long' for w in names)}, n long")
 
 
+def _run_sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where its run of equal keys begins and the run's sum of ``n``."""
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    lengths = np.diff(np.append(begins, len(keys)))
+    return np.repeat(begins, lengths), np.repeat(np.add.reduceat(n, begins), lengths)
+
+
 def _cut_rare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Replace all but the first word by padding where the first two words occur together less than
-    ``least`` times. Rows come in the order of ``pair``, a hash of their first two words.
+    """Replace the last word of windows that occur less than ``least`` times by padding, and all but the
+    first word where the first two are that rare together.
 
-    Rows of a pair that is still below ``least`` wait for the next batch, and there are fewer than ``least`` of them.
+    Rows come in the order of ``key``, a hash of the first two words followed by one of the others. If
+    different windows share a hash, some rare ones are kept, which does no harm. Rows that still are
+    too few wait for the next batch.
     """
-    waiting, frequent = None, None
+    waiting, begun = np.zeros((0, 0), np.int64), (None, None)
     for batch in itertools.chain(batches, [None]):
-        rows = np.stack([c.to_numpy() for c in batch.columns]) if batch else np.zeros((0, 0), np.int64)
-        if waiting is not None:
-            rows = np.concatenate([waiting, rows], axis=1) if batch else waiting
+        new = [np.stack([c.to_numpy() for c in batch.columns])] if batch else []
+        rows = np.concatenate([waiting, *new], axis=1) if waiting.size else new[0] if new else waiting
         if not rows.size:
             continue
-        pair, n = rows[0], rows[-1]
-        begins = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
-        enough = np.add.reduceat(n, begins) >= least
-        enough[0] |= pair[0] == frequent
-        ready = len(pair) if enough[-1] or not batch else begins[-1]
-        frequent = pair[-1] if enough[-1] else None
-        waiting = rows[:, ready:] if ready < len(pair) else None
-        lengths = np.diff(np.append(begins, len(pair)))
-        columns = [*rows[1:3], *np.where(np.repeat(enough, lengths), rows[3:-1], PADDING), n]
-        yield pa.record_batch([pa.array(c[:ready]) for c in columns], ["lang", *[f"w{k}" for k in range(1, len(columns) - 1)], "n"])
+        key, words, n = rows[0], rows[3:-1], rows[-1]
+        (pair_begins, pairs), (begins, windows) = _run_sums(key >> 32, n), _run_sums(key, n)
+        pairs, windows = (pairs >= least) | (key >> 32 == begun[0]), (windows >= least) | (key == begun[1])
+        ready = pair_begins[-1] if not pairs[-1] else begins[-1] if not windows[-1] else len(key)
+        if batch:
+            begun, waiting = (key[-1] >> 32 if pairs[-1] else None, key[-1] if windows[-1] else None), rows[:, ready:]
+        else:
+            ready = len(key)
+        words = np.where(pairs, words, PADDING)
+        words[-1] = np.where(windows, words[-1], PADDING)
+        columns = [pa.array(c[:ready]) for c in (*rows[1:3], *words, n)]
+        yield pa.record_batch(columns, ["lang", *[f"w{k}" for k in range(1, len(columns) - 1)], "n"])
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase`` (an array of word hashes) and ``n``: all single words, and all phrases of
     up to ``longest`` words that occur ``least`` times."""
     words = [f"w{k + 1}" for k in range(longest)]
-    windows = count_windows(docs, longest).repartition("lang", *words[:2])
-    windows = windows.select(F.xxhash64("lang", *words[:2]).alias("pair"), "lang", *words, "n").sortWithinPartitions("pair")
-    kept = windows.mapInArrow(lambda batches: _cut_rare(batches, least), windows.drop("pair").schema)
+    # All windows with the same first two words meet in one task, and those with the same first word in a few.
+    windows = count_windows(docs, longest).repartition("lang", "w1", F.pmod("w2", F.lit(WORD_PARTS)))
+    key = F.shiftleft(F.xxhash64("lang", *words[:2]), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("lang", *words), 32))
+    windows = windows.select(key.alias("key"), "lang", *words, "n").sortWithinPartitions("key")
+    kept = windows.mapInArrow(lambda batches: _cut_rare(batches, least), windows.drop("key").schema)
     kept = kept.groupBy("lang", *words).agg(F.sum("n").alias("n"))
-    if longest > 2:
-        last = F.when(F.col("n") >= least, F.col(words[-1])).otherwise(PADDING)
-        kept = kept.withColumn(words[-1], last)
     sums = kept.rollup("lang", *words).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # A rollup row that leaves out k columns has the bits of the last k set.
     length = longest - F.bit_count("left_out")
@@ -181,7 +192,7 @@ def without_fragments(phrases: DataFrame, longest: int, percent: int) -> DataFra
 
 
 def spelled_words(docs: DataFrame) -> DataFrame:
-    """``hash`` and ``word`` of all different words."""
+    """``hash`` and ``word`` of all words, with repeats."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, starts, hashes, _, _ in _words(batch):
@@ -193,13 +204,14 @@ def spelled_words(docs: DataFrame) -> DataFrame:
                 words = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.record_batch({"hash": pa.array(found.view(np.int64)), "word": pa.array(words, pa.string())})
 
-    return docs.mapInArrow(spell, "hash long, word string").distinct()
+    return docs.mapInArrow(spell, "hash long, word string")
 
 
 def _spelled(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     """``phrase`` as text."""
     words = phrases.select("lang", F.col("phrase").alias("key"), F.posexplode("phrase").alias("at", "hash"))
-    words = words.join(spelled_words(docs), "hash").groupBy("lang", "key").agg(
+    known = spelled_words(docs).join(words.select("hash").distinct(), "hash", "left_semi").distinct()
+    words = words.join(known, "hash").groupBy("lang", "key").agg(
         F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
     text = words.select("lang", F.col("key").alias("phrase"), F.array_join("words.word", " ").alias("text"))
     return phrases.join(text, ["lang", "phrase"]).drop("phrase").withColumnRenamed("text", "phrase")
@@ -221,7 +233,10 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     counts = written(count_phrases(docs, longest, least), "phrase-counts")
     totals = counts.where(F.size("phrase") == 1).groupBy("lang").agg(F.sum("n").alias("total"))
     found = written(weakest_cuts(counts, least), "phrase-scores")
-    found = written(without_fragments(found, longest, percent), "whole-phrases")
+    # Only these can be among the first ones, whatever their words are.
+    rank = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))
+    found = without_fragments(found, longest, percent).withColumn("rank", rank).where(F.col("rank") <= most)
+    found = written(found.drop("rank"), "first-phrases")
     names = named.select("name").distinct().select("name", F.xxhash64("name").alias("lang"))
     found = _spelled(found, docs).join(totals.join(names, "lang"), "lang").withColumn("lang", F.col("name"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
