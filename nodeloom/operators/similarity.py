@@ -69,8 +69,9 @@ def _scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 def _block_topk(qids: np.ndarray, q: np.ndarray, cids: np.ndarray, c: np.ndarray, k: int,
-                exclude_same_id: bool):
-    """Best ``k`` candidates per query in one block pair, ties by id.
+                exclude_same_id: bool, barred: pd.DataFrame | None = None):
+    """Best ``k`` candidates per query in one block pair, ties by id. ``barred`` lists pairs of
+    ``qid`` and ``cid`` to leave out.
 
     Rows are handled together: ``argpartition`` finds each row's k best, and a row is
     re-ranked over all its columns only when other entries tie with its k-th best
@@ -83,6 +84,10 @@ def _block_topk(qids: np.ndarray, q: np.ndarray, cids: np.ndarray, c: np.ndarray
             j = pos.get(qid)
             if j is not None:
                 key[i, j] = -np.inf
+    if barred is not None:
+        i, j = pd.Index(qids).get_indexer(barred["qid"]), pd.Index(cids).get_indexer(barred["cid"])
+        both = (i >= 0) & (j >= 0)
+        key[i[both], j[both]] = -np.inf
     m, n = key.shape
     id_rank = np.empty(n, dtype=np.int64)
     id_rank[np.argsort(cids, kind="stable")] = np.arange(n)
@@ -127,11 +132,13 @@ def _block_counts(n: int, block_rows: int) -> int:
 
 def topk_pairs(queries: DataFrame, candidates: DataFrame, k: int, exclude_same_id: bool = True,
                block_rows: int = DEFAULT_BLOCK_ROWS, qid: str = "qid", qvec: str = "qvec",
-               cid: str = "cid", cvec: str = "cvec") -> DataFrame:
+               cid: str = "cid", cvec: str = "cvec", barred: DataFrame | None = None) -> DataFrame:
     """Exact top-k join as rows ``qid, rank, cid, score`` (rank from 1).
 
     Queries and candidates with a null vector take no part; a candidate whose id equals
-    the query's id is left out when ``exclude_same_id``.
+    the query's id is left out when ``exclude_same_id``. ``barred`` may list pairs ``qid, cid``
+    to leave out, any number for a query; each pair is sent only to the task that scores it. Ids
+    must be unique then.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -145,13 +152,25 @@ def topk_pairs(queries: DataFrame, candidates: DataFrame, k: int, exclude_same_i
     schema = StructType([StructField("qid", qtype), StructField("cid", ctype),
                          StructField("score", DoubleType()), StructField("score_key", DoubleType())])
 
+    if barred is not None:
+        pairs = barred.select(F.col("qid").cast(qtype), F.col("cid").cast(ctype)).where("qid is not null and cid is not null")
+        pairs = pairs.select("cid", F.lit(None).cast(c.schema["cvec"].dataType).alias("cvec"),
+                             F.pmod(F.xxhash64("cid"), F.lit(bc)).cast("int").alias("cb"),
+                             F.pmod(F.xxhash64("qid"), F.lit(bq)).cast("int").alias("qb"), F.col("qid").alias("barred_by"))
+        cb = cb.withColumn("barred_by", F.col("cid").cast(qtype)).unionByName(pairs)
+
     def per_block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        left_out = None
+        if "barred_by" in cpdf:
+            is_pair = cpdf["cvec"].isna()
+            left_out = cpdf.loc[is_pair, ["barred_by", "cid"]].rename(columns={"barred_by": "qid"})
+            cpdf = cpdf[~is_pair]
         if qpdf.empty or cpdf.empty:
             return pd.DataFrame({"qid": [], "cid": [], "score": [], "score_key": []})
         qids = qpdf["qid"].to_numpy()
         cids = cpdf["cid"].to_numpy()
         qq, cq, ss, kk = _block_topk(qids, _matrix(qpdf["qvec"]), cids, _matrix(cpdf["cvec"]),
-                                     k, exclude_same_id)
+                                     k, exclude_same_id, left_out)
         return pd.DataFrame({"qid": qq, "cid": cq, "score": ss, "score_key": kk})
 
     per = (qb.groupBy("qb", "cb").cogroup(cb.groupBy("qb", "cb"))
@@ -163,10 +182,10 @@ def topk_pairs(queries: DataFrame, candidates: DataFrame, k: int, exclude_same_i
 
 def topk_index(queries: DataFrame, candidates: DataFrame, k: int, exclude_same_id: bool = True,
                block_rows: int = DEFAULT_BLOCK_ROWS, qid: str = "id", qvec: str = "vector",
-               cid: str = "id", cvec: str = "vector") -> DataFrame:
+               cid: str = "id", cvec: str = "vector", barred: DataFrame | None = None) -> DataFrame:
     """One row per query: ``id, sim_id, sim_score``, best first. Queries with a null
-    vector or no candidate get empty lists."""
-    pairs = topk_pairs(queries, candidates, k, exclude_same_id, block_rows, qid, qvec, cid, cvec)
+    vector or no candidate get empty lists. ``barred``: pairs to leave out, see ``topk_pairs``."""
+    pairs = topk_pairs(queries, candidates, k, exclude_same_id, block_rows, qid, qvec, cid, cvec, barred)
     lists = (pairs.groupBy("qid")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "cid", "score"))).alias("_l")))
     ctype = candidates.schema[cid].dataType

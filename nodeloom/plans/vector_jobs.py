@@ -183,6 +183,14 @@ WITH {SAVED_VECTORS_CTE}, {topk_sql(
     "SELECT a.word AS id, b.word AS sid, " + cosine_sql('a.vector', 'b.vector') + " AS score "
     "FROM v a JOIN v b ON a.word <> b.word", 20, "SELECT word AS id FROM v", "VARCHAR")}"""
 
+# The same index after probe vectors have replaced, added and (where null) removed words.
+REFRESHED_INDEX_SQL = f"""
+WITH {SAVED_VECTORS_CTE},
+u AS (SELECT word, vector FROM v WHERE word NOT IN (SELECT probe_id FROM pv)
+      UNION ALL SELECT probe_id, vector FROM pv WHERE vector IS NOT NULL), {topk_sql(
+    "SELECT a.word AS id, b.word AS sid, " + cosine_sql('a.vector', 'b.vector') + " AS score "
+    "FROM u a JOIN u b ON a.word <> b.word", 20, "SELECT word AS id FROM u", "VARCHAR")}"""
+
 PROBE_LOOKUP_INDEX_SQL = f"""
 WITH {SAVED_VECTORS_CTE}, {topk_sql(
     "SELECT pv.probe_id AS id, v.word AS sid, " + cosine_sql('pv.vector', 'v.vector') + " AS score "

@@ -14,13 +14,12 @@ from nodeloom.operators import embeddings, sampling, transitions, walks
 from nodeloom.operators.edges import prepare_graph
 from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES, prepared_edge_log,
                                        prepared_graph_ctes, shared_prepared_edge_log)
-from nodeloom.plans.pipeline import TrainSettings, default_train_partitions
+from nodeloom.plans.pipeline import train_corpus
 from nodeloom.session import output_dir, read_table, write_table
 from nodeloom.sources.orders import co_order_edges
 
 NODE2VEC_P = 0.5
 NODE2VEC_Q = 2.0
-TRAIN = TrainSettings()
 
 
 def run_node_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +120,7 @@ def run_train_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skip-gram vectors (size 64, window 5, one iteration, min count 2) of the edge
     log's DeepWalk corpus, written as ``word, vector``."""
     corpus = edge_log_corpus(spark, tables_dir, "train_embeddings")
-    vectors = embeddings.train_embeddings(
-        corpus, vector_size=TRAIN.vector_size, window_size=TRAIN.window_size,
-        max_iter=TRAIN.max_iter, min_count=TRAIN.min_count,
-        max_sentence_length=TRAIN.max_sentence_length,
-        num_partitions=default_train_partitions(spark), seed=TRAIN.seed)
-    return write_table(vectors, os.path.join(output_dir(spark, "train_embeddings"), "vectors"))
+    return write_table(train_corpus(corpus), os.path.join(output_dir(spark, "train_embeddings"), "vectors"))
 
 
 def part_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def planted_graph(spark, groups=10, size=50, p_in=0.2, p_out=0.004, seed=42):
 def test_vectors_recover_planted_communities(spark):
     graph = prepare_graph(planted_graph(spark))
     corpus = walk_corpus(deepwalk_walks(graph, WalkSettings(num_walks=10, walk_length=10)))
-    vectors = embeddings.train_embeddings(corpus, vector_size=16, num_partitions=1, seed=7)
+    vectors = embeddings.train_embeddings(corpus, vector_size=16, seed=7)
     assert vectors.count() == 500
     idx = similarity.self_index(vectors, 10)
     pairs = idx.select(F.col("id").cast("int").alias("a"), F.explode("sim_id").alias("b"))

@@ -66,9 +66,13 @@ def test_sparse_vectors_expand(spark):
 def test_alias_tables_of_many_distributions_at_once():
     rng = np.random.default_rng(4)
     many = [rng.dirichlet(np.full(k, 0.3)) for k in rng.integers(1, 31, 300)] + [np.array([0.28, 0.32, 0.1, 0.3])]
+    # Whole-number and equal weights, where what one slot lacks often ends exactly with what another can give.
+    many += [w / w.sum() for w in (rng.integers(1, 9, k).astype(float) for k in rng.integers(1, 31, 5000))]
+    many += [np.full(k, 1 / k) for k in range(1, 31)] + [np.array([0.0, 0.5, 0.5, 0.0])]
     sizes = [len(p) for p in many]
     accept, alias = sampling.build_alias(np.concatenate(many), np.array(sizes))
-    assert accept.min() >= -1e-12 and accept.max() <= 1
+    assert accept.min() >= 0 and accept.max() <= 1
+    assert alias.min() >= 0 and (alias < np.repeat(sizes, sizes)).all()
     cuts = np.cumsum(sizes)[:-1]
     for probs, a, al in zip(many, np.split(accept, cuts), np.split(alias, cuts)):
         assert (a + np.bincount(al, 1 - a, minlength=len(probs))) / len(probs) == pytest.approx(probs, abs=1e-9)
