@@ -32,8 +32,8 @@ LOT_PIECES = 200_000
 MAX_ROUNDS = 4
 
 _CHUNK = 1 << 20
-_KNOWN_WORDS = 700_000
-_KNOWN_PARTS = 400_000
+_KNOWN_WORDS = 350_000
+_KNOWN_PARTS = 200_000
 # Below this code point, composed characters stay as they are under Unicode's NFC.
 _LATIN_END = 0x250
 # Information separators: white space to Python, but not to the tokenizer.

@@ -1,21 +1,23 @@
 """Groups of texts whose sets of word n-grams (shingles) have a high Jaccard similarity.
 
 Similar sets must share one of their rarest shingles, so only sets that such shingles connect
-are compared; a fixed-size table of counts tells how rare a shingle is. Within these families,
+are compared. A part of all shingles, chosen by hash, is counted exactly, and each set picks its
+rare ones from that part as far as they go. Within these families,
 shingles are hashed into groups, and the counts by group make each set a point in a tree of
 boxes. The sum of the smaller counts bounds how much two sets, or any two sets of two boxes,
-can overlap. Pairs that pass are compared exactly, unless other pairs have joined them already.
+can overlap. Only sets that such pairs connect travel whole. They are compared exactly, unless
+other pairs have joined them already.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodeloom.llm.components import connected_components
@@ -26,8 +28,10 @@ from nodeloom.session import read_table
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 
-COUNTERS = 1 << 18
-GROUPS = 64
+# A shingle that so many sets hold is common. Each task gets a list of the commonest ones.
+COMMON_SETS = 20
+MOST_COMMON = 1_000_000
+GROUPS = 256
 LEAF = 32
 # Families of more shingles are compared part against part.
 CELL_SHINGLES = 4_000_000
@@ -43,21 +47,36 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + row, np.unique(shingle_hashes(words[begins[row]:begins[row + 1]], size))
 
 
-def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many sets hold a shingle, summed over all shingles with the same counter."""
+def counted_range(percent: int) -> np.uint64:
+    """Shingles below this hash are counted: over twice as many as a set needs to pick."""
+    return np.uint64(min(1.0, 2.5 * (100 - percent) / 100 + 0.02) * (2**64 - 2**12))
+
+
+def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+    """Of the counted shingles, those that most sets hold, in the order of their hashes."""
+    below = counted_range(percent)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, shingles in _sets(batch, size):
-                np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-        found = np.flatnonzero(total)
-        yield pa.record_batch({"counter": pa.array(found, pa.int32()), "sets": pa.array(total[found])})
+            held = [shingles[:np.searchsorted(shingles, below)] for _, shingles in _sets(batch, size)]
+            found, sets = np.unique(np.concatenate(held), return_counts=True) if held else ([], [])
+            yield pa.record_batch({"shingle": pa.array(np.asarray(found, np.uint64).view(np.int64)), "sets": pa.array(sets, pa.int64())})
+
+    counts = docs.select("text").mapInArrow(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    counts = written(counts.filter(F.col("sets") >= COMMON_SETS), "common-shingles")
+    least, total = COMMON_SETS, 0
+    for row in counts.groupBy("sets").count().orderBy(F.desc("sets")).toLocalIterator():
+        total += row["count"]
+        if total > MOST_COMMON:
+            least = row["sets"] + 1
+            break
+    found = counts.filter(F.col("sets") >= least).select("shingle").toArrow()  # MOST_COMMON rows at most
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
 
-    counts = np.zeros(COUNTERS, np.int64)
-    counted = docs.select("text").mapInArrow(count, "counter int, sets long")
-    table = counted.groupBy("counter").agg(F.sum("sets").alias("sets")).toArrow()  # COUNTERS rows at most
-    counts[table["counter"].to_numpy()] = table["sets"].to_numpy()
-    return counts
+
+def _group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each group."""
+    return np.bincount((shingles.view(np.uint64) >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
 
 
 def _set_id(shingles: np.ndarray) -> int | None:
@@ -66,29 +85,32 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 
 def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``number``, ``doc_id``, ``set_id``, ``n_shingles`` and ``rarest`` of each document.
+    """``number``, ``doc_id``, ``set_id``, ``n_shingles``, ``rarest`` and ``counts`` by group of each document.
 
     Two similar sets share at least ``percent`` hundredths of either one. ``rarest`` holds one
     shingle more than may be missing, so that similar sets have one of them in common.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    common, below = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size, percent)), counted_range(percent)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for _, shingles in _sets(batch, size):
                 n = len(shingles)
-                rare = counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                at = np.searchsorted(common.value, shingles)
+                known = np.append(common.value, 0)[at] == shingles if len(common.value) else np.zeros(n, bool)
+                rare = np.where(shingles < below, 2 * known, 1)
                 few = n + percent * -n // 100 + 1 if n else 0
-                rows.append((_set_id(shingles), n, shingles[np.argsort(rare, kind="stable")[:few]].view(np.int64)))
-            yield _batch([*batch.columns[:2], *zip(*rows)], ["number", "doc_id", "set_id", "n_shingles", "rarest"])
+                rows.append((_set_id(shingles), n, shingles[np.argsort(rare, kind="stable")[:few]].view(np.int64),
+                             _group_counts(shingles)))
+            yield _batch([*batch.columns[:2], *zip(*rows)], ["number", "doc_id", "set_id", "n_shingles", "rarest", "counts"])
 
     return docs.select("number", "doc_id", "text").mapInArrow(
-        collect, "number long, doc_id long, set_id long, n_shingles long, rarest array<long>")
+        collect, "number long, doc_id long, set_id long, n_shingles long, rarest array<long>, counts array<long>")
 
 
 def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.list_(pa.int64()) if n in ("rarest", "shingles") else pa.int64() for n in names]
+    kinds = [pa.list_(pa.int64()) if n in ("rarest", "shingles", "counts") else pa.int64() for n in names]
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k)
                                        for c, k in zip(columns, kinds)], names)
 
@@ -119,13 +141,13 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     Similar sets differ little in size, so a shingle links only sets whose sizes lie in the same
     or in neighbouring ranges.
     """
+    sets = sets.select("set_id", "n_shingles", "rarest").dropDuplicates(["set_id"])
     size_range = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100) + 1e-9)
     keys = sets.select("set_id", F.explode(F.array(size_range, size_range + 1)).alias("size_range"), "rarest")
     keys = keys.select("set_id", "size_range", F.explode("rarest").alias("shingle")).select(
         "set_id", F.xxhash64("shingle", "size_range").alias("key"))
-    centres = keys.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-    centres = centres.filter("centre < last").select("key", "centre")
-    edges = keys.join(centres, "key").filter("set_id != centre").select("set_id", "centre").distinct()
+    centre = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
+    edges = keys.select("set_id", centre.alias("centre")).filter("set_id != centre").distinct()
     return connected_components(edges).toDF("set_id", "family")
 
 
@@ -172,29 +194,71 @@ def _slices(n: int, step: int = 20_000) -> list[slice]:
     return [slice(at, at + step) for at in range(0, n, step)]
 
 
-def join_similar(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set, the number of another one in its component, the same for all of it."""
-    sizes = np.array([len(s) for s in sets])
-    counts = np.stack([np.bincount((s.view(np.uint64) >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                       for s in sets])
-    parent = list(range(len(sets)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
+class Groups:
+    """Sets that have been joined; ``root`` is the same for all of a group."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+
+    def root(self, x: int) -> int:
+        while self.parent[x] != x:
+            self.parent[x] = self.parent[self.parent[x]]
+            x = self.parent[x]
         return x
 
+    def join(self, x: int, y: int) -> None:
+        x, y = self.root(x), self.root(y)
+        self.parent[max(x, y)] = min(x, y)
+
+    def roots(self) -> list[int]:
+        return [self.root(x) for x in range(len(self.parent))]
+
+
+def join_possible(counts: list[np.ndarray], percent: int) -> list[int]:
+    """For each set, the number of another one that chains of possibly similar sets lead to."""
+    counts = np.stack(counts).astype(np.int32)
+    groups, roots = Groups(len(counts)), np.arange(len(counts))
+    for a, b, _ in BoxTree(counts, counts.sum(1)).candidates(percent):
+        apart = roots[a] != roots[b]
+        if apart.any():
+            for x, y in zip(a[apart].tolist(), b[apart].tolist()):
+                groups.join(x, y)
+            roots = np.array(groups.roots())
+    return roots.tolist()
+
+
+def join_similar(sets: list[np.ndarray], percent: int) -> list[int]:
+    """For each set, the number of another one in its component, the same for all of it."""
+    sizes, counts, groups = np.array([len(s) for s in sets]), np.stack([_group_counts(s) for s in sets]), Groups(len(sets))
     for a, b, bound in BoxTree(counts, sizes).candidates(percent):
         for at in np.argsort(-bound / (sizes[a] + sizes[b]), kind="stable"):
-            x, y = root(int(a[at])), root(int(b[at]))
-            if x == y:
+            if groups.root(int(a[at])) == groups.root(int(b[at])):
                 continue
             one, other = sets[a[at]], sets[b[at]]
             both = len(np.intersect1d(one, other, assume_unique=True))
             if 100 * both >= percent * (len(one) + len(other) - both):
-                parent[max(x, y)] = min(x, y)
-    return [root(x) for x in range(len(sets))]
+                groups.join(int(a[at]), int(b[at]))
+    return groups.roots()
+
+
+def join_cells(sets: DataFrame, what: str, join: Callable[[list[np.ndarray], int], list[int]], percent: int) -> DataFrame:
+    """Two columns of ``set_id``: links found by ``join`` among the sets of each ``family``.
+
+    ``what`` is the column that it compares. A family of several ``parts`` is compared part against part.
+    """
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    cells = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set_id", what))
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in _cells(batches):
+            if len(cell) > 1:
+                ids = cell["set_id"].to_numpy()
+                edges = pd.DataFrame({"a": ids, "b": ids[join([np.asarray(x) for x in cell[what]], percent)]})
+                yield edges[edges["a"] != edges["b"]]
+
+    keys = ["family", "a", "b"]
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -210,27 +274,16 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     table = written(rarest_shingles(docs, size, percent), "rarest-shingles")
     sets = table.filter("set_id is not null")
     # One document stands for each set that may be similar to others.
-    members = sets.groupBy("set_id").agg(F.min("number").alias("number"), F.first("n_shingles").alias("n"))
-    members = written(members.join(families(sets, percent), "set_id"), "families")
+    members = sets.groupBy("set_id").agg(F.min(F.struct("number", "n_shingles", "counts")).alias("one"))
+    members = members.select("set_id", "one.number", F.col("one.n_shingles").alias("n"), "one.counts")
+    near = written(members.join(families(sets, percent), "set_id"), "families")
+    parts = near.groupBy("family").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
+    possible = connected_components(join_cells(near.join(parts, "family"), "counts", join_possible, percent))
+    members = near.select("set_id", "number", "n").join(possible.toDF("set_id", "family"), "set_id")
     parts = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_SETS)).alias("parts"))
     texts = docs.select("number", "text").join(members.join(parts, "family"), "number")
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    cells = (whole_sets(texts.select("set_id", "family", "parts", "text"), size).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-                     "set_id", "shingles"))
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _cells(batches):
-            if len(cell) > 1:
-                ids = cell["set_id"].to_numpy()
-                roots = join_similar([np.asarray(s) for s in cell["shingles"]], percent)
-                edges = pd.DataFrame({"a": ids, "b": ids[roots]})
-                yield edges[edges["a"] != edges["b"]]
-
-    keys = ["family", "a", "b"]
-    edges = cells.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(join, "a long, b long")
+    edges = join_cells(whole_sets(texts.select("set_id", "family", "parts", "text"), size), "shingles", join_similar, percent)
     groups = connected_components(edges).toDF("set_id", "group")
     whole = table.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id"))
