@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from nodeloom.operators import embeddings, sampling, transitions, walks
 from nodeloom.operators.edges import prepare_graph
-from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES, prepared_edge_log,
+from nodeloom.plans.graph_jobs import (CAPPED_CTE, EDGE_LOG_PREPARED_CTES, edge_lines_table, prepared_edge_log,
                                        prepared_graph_ctes, shared_prepared_edge_log)
 from nodeloom.plans.pipeline import train_corpus
 from nodeloom.session import output_dir, read_table, write_table
+from nodeloom.sources import edge_text
 from nodeloom.sources.orders import co_order_edges
 
 NODE2VEC_P = 0.5
@@ -68,6 +69,15 @@ def run_walk_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edge_log_corpus(spark, tables_dir, "walk_corpus")
 
 
+def run_node2vec_walk_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus of biased walks (p = 0.5, q = 2) over the landed edge files, written as a table. Bad
+    lines are quarantined."""
+    out = output_dir(spark, "node2vec_walk_corpus")
+    good = edge_text.write_edge_list(edge_lines_table(spark, tables_dir), os.path.join(out, "edges"), os.path.join(out, "quarantine"))
+    graph = write_table(prepare_graph(good.select("src", "dst", "weight")), os.path.join(out, "graph"))
+    return write_table(walks.walk_corpus(walks.node2vec_walks(graph, NODE2VEC_P, NODE2VEC_Q)), os.path.join(out, "corpus"))
+
+
 def run_corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.corpus_vocabulary(edge_log_corpus(spark, tables_dir, "corpus_vocabulary"))
 

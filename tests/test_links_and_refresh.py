@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodeloom.operators import index_refresh, labels, links, similarity
-from nodeloom.plans import vector_jobs
+from nodeloom.plans import link_jobs, vector_jobs, walk_jobs
 from nodeloom.streaming import jobs
 from tests.helpers import diff_rows, tables_dir
 from tests.test_streaming import split_table
@@ -110,3 +110,31 @@ def test_words_of_one_node_vote_together(spark):
     index = spark.createDataFrame([("123", ["5"]), ("0123", ["5", "6"]), ("5", ["6"])], "id string, sim_id array<string>")
     known = spark.createDataFrame([(5, 1), (6, 0), (123, 1)], "node_id long, label int")
     assert {tuple(r) for r in labels.knn_label_vote(index, known).collect()} == {(123, 1, 2, True), (5, 0, 1, False)}
+
+
+def test_recommended_parts_were_never_ordered(spark):
+    folder = tables_dir("sf0.001")
+    rows = link_jobs.run_recommend_parts(spark, folder).collect()
+    bought = {}
+    for r in spark.read.parquet(f"{folder}/lineitem.parquet").join(
+            spark.read.parquet(f"{folder}/orders.parquet"), F.col("l_orderkey") == F.col("o_orderkey")).collect():
+        bought.setdefault(r.o_custkey, set()).add(r.l_partkey)
+    parts = set().union(*bought.values())
+    m = {(r.kind, r.key): np.array(r.vector) for r in spark.read.parquet(
+        f"{spark.conf.get('spark.nodeloom.outputDir')}/recommend_parts/vectors_by_key").collect()}
+    assert {r.customer for r in rows} == set(bought) and set(m) == {("customer", c) for c in bought} | {("part", p) for p in parts}
+    score = lambda a, b: float(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
+    for r in rows:
+        rest = {p: round(score(m["customer", r.customer], m["part", p]), 12) for p in parts - bought[r.customer]}
+        assert r.parts == sorted(rest, key=lambda p: (-rest[p], p))[:20]
+        assert r.scores == pytest.approx([rest[p] for p in r.parts])
+
+
+def test_biased_walks_over_landed_files(spark):
+    folder = tables_dir("sf0.001")
+    rows = walk_jobs.run_node2vec_walk_corpus(spark, folder).collect()
+    graph = spark.read.parquet(f"{spark.conf.get('spark.nodeloom.outputDir')}/node2vec_walk_corpus/graph").collect()
+    edges = {(str(r.src), str(r.dst)) for r in graph}
+    assert sorted((r.start, r.walk_id) for r in rows) == sorted({(r.src, i) for r in graph for i in range(10)})
+    assert all(len(r.sequence) == 11 and r.sequence[0] == str(r.start) for r in rows)
+    assert all(pair in edges for r in rows for pair in zip(r.sequence, r.sequence[1:]))
