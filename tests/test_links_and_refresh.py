@@ -1,5 +1,6 @@
 """Suggested links, link prediction and the refreshed index against brute force, on made-up vectors and graphs."""
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodeloom.operators import index_refresh, labels, links, similarity
-from nodeloom.plans import link_jobs, vector_jobs, walk_jobs
+from nodeloom.plans import graph_jobs, label_jobs, link_jobs, vector_jobs, walk_jobs
 from nodeloom.streaming import jobs
 from tests.helpers import diff_rows, tables_dir
 from tests.test_streaming import split_table
@@ -138,3 +139,25 @@ def test_biased_walks_over_landed_files(spark):
     assert sorted((r.start, r.walk_id) for r in rows) == sorted({(r.src, i) for r in graph for i in range(10)})
     assert all(len(r.sequence) == 11 and r.sequence[0] == str(r.start) for r in rows)
     assert all(pair in edges for r in rows for pair in zip(r.sequence, r.sequence[1:]))
+
+
+def test_held_back_labels_are_predicted(spark):
+    folder = tables_dir("sf0.01")
+    rows = label_jobs.run_classify_nodes(spark, folder).collect()
+    known = {r.node: set(r.labels) for r in labels.label_sets(label_jobs.node_labels(spark, folder)).collect()}
+    nodes = {r.src for r in graph_jobs.prepared_edge_log(spark, folder).select("src").distinct().collect()}
+    back = {n for n in nodes & set(known) if int(hashlib.md5(f"42:{n}".encode()).hexdigest()[:8], 16) / 2**32 < 0.2}
+    assert sorted(r.node for r in rows) == sorted(nodes - set(known) | back)
+    learned = [label for n in nodes & set(known) - back for label in known[n]]
+    commonest = max(set(learned), key=learned.count)
+    for r in rows:
+        assert r.predicted in learned and r.held_back == (r.node in back)
+        assert r.correct == (r.predicted in known[r.node] if r.held_back else None)
+    right = np.mean([r.correct for r in rows if r.held_back])
+    assert right >= min(0.9, 1.5 * np.mean([commonest in known[n] for n in back]))
+
+
+def test_no_labels_give_no_predictions(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0])], "node long, vector array<double>")
+    none = spark.createDataFrame([], "node_id long, label int")
+    assert [tuple(r) for r in labels.classify_nodes(vectors, none).collect()] == [(1, None, False, None)]
