@@ -1,8 +1,7 @@
 """Groups of texts whose sets of word n-grams (shingles) have a high Jaccard similarity.
 
-Similar sets must share one of their rarest shingles, so only sets that such shingles connect
-are compared. A part of all shingles, chosen by hash, is counted exactly, and each set picks its
-rare ones from that part as far as they go. Within these families,
+The range of shingle hashes is cut into so many stretches that similar sets must agree on all
+shingles of one. Only sets that such stretches connect are compared. Within these families,
 shingles are hashed into groups, and the counts by group make each set a point in a tree of
 boxes. The sum of the smaller counts bounds how much two sets, or any two sets of two boxes,
 can overlap. Only sets that such pairs connect travel whole. They are compared exactly, unless
@@ -28,9 +27,6 @@ from nodeloom.session import read_table
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 
-# A shingle that so many sets hold is common. Each task gets a list of the commonest ones.
-COMMON_SETS = 20
-MOST_COMMON = 1_000_000
 GROUPS = 256
 LEAF = 32
 # Families of more shingles are compared part against part.
@@ -47,33 +43,6 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + row, np.unique(shingle_hashes(words[begins[row]:begins[row + 1]], size))
 
 
-def counted_range(percent: int) -> np.uint64:
-    """Shingles below this hash are counted: over twice as many as a set needs to pick."""
-    return np.uint64(min(1.0, 2.5 * (100 - percent) / 100 + 0.02) * (2**64 - 2**12))
-
-
-def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """Of the counted shingles, those that most sets hold, in the order of their hashes."""
-    below = counted_range(percent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [shingles[:np.searchsorted(shingles, below)] for _, shingles in _sets(batch, size)]
-            found, sets = np.unique(np.concatenate(held), return_counts=True) if held else ([], [])
-            yield pa.record_batch({"shingle": pa.array(np.asarray(found, np.uint64).view(np.int64)), "sets": pa.array(sets, pa.int64())})
-
-    counts = docs.select("text").mapInArrow(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
-    counts = written(counts.filter(F.col("sets") >= COMMON_SETS), "common-shingles")
-    least, total = COMMON_SETS, 0
-    for row in counts.groupBy("sets").count().orderBy(F.desc("sets")).toLocalIterator():
-        total += row["count"]
-        if total > MOST_COMMON:
-            least = row["sets"] + 1
-            break
-    found = counts.filter(F.col("sets") >= least).select("shingle").toArrow()  # MOST_COMMON rows at most
-    return np.sort(found["shingle"].to_numpy().view(np.uint64))
-
-
 def _group_counts(shingles: np.ndarray) -> np.ndarray:
     """How many shingles lie in each group."""
     return np.bincount((shingles.view(np.uint64) >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
@@ -84,33 +53,50 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int(np.sum(scramble(shingles)).astype(np.int64)) if len(shingles) else None
 
 
-def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``number``, ``doc_id``, ``set_id``, ``n_shingles``, ``rarest`` and ``counts`` by group of each document.
+def stretch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of stretches of a set; two similar sets have one of them in common.
 
-    Two similar sets share at least ``percent`` hundredths of either one. ``rarest`` holds one
-    shingle more than may be missing, so that similar sets have one of them in common.
+    The range of hashes is cut into more stretches than shingles can differ between two similar
+    sets, so that they agree on all shingles of some stretch. Unrelated sets hardly ever do, as a
+    stretch holds several shingles. The number of stretches follows from the size range of the
+    larger set, which is the smaller one's or the next. If shingles fall into too few stretches,
+    as can happen in small sets, single shingles serve as well.
     """
-    common, below = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size, percent)), counted_range(percent)
-
+    n, keys = len(shingles), []
+    if not n:
+        return np.zeros(0, np.int64)
+    missing = (100 - percent) * (n + 100 * n // percent) // (100 + percent)
+    own_range = math.floor(math.log(n) / -math.log(percent / 100) + 1e-9)
+    mixed = scramble(shingles)
+    for size_range in (own_range, own_range + 1):
+        largest = int((100 / percent) ** (size_range + 1) + 1e-6)
+        differ = 2 * (100 - percent) * largest // (100 + percent)
+        stretch = ((shingles >> np.uint64(32)) * np.uint64(differ + differ // 8 + 2) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(stretch, prepend=-1))
+        sums, held = np.add.reduceat(mixed, starts), np.diff(starts, append=n)
+        if len(starts) > missing:
+            # The fullest are the most telling, and this many cannot all differ.
+            sums = sums[np.lexsort((sums, -held))[:missing + 1]]
+        else:
+            sums = np.concatenate([sums, mixed[:missing + 1]])
+        keys.append(scramble(sums + np.uint64(size_range)))
+    return np.concatenate(keys).view(np.int64)
+
+
+def outlines(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``number``, ``doc_id``, ``set_id``, ``n_shingles``, ``keys`` of stretches and ``counts`` by group of each document."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for _, shingles in _sets(batch, size):
-                n = len(shingles)
-                at = np.searchsorted(common.value, shingles)
-                known = np.append(common.value, 0)[at] == shingles if len(common.value) else np.zeros(n, bool)
-                rare = np.where(shingles < below, 2 * known, 1)
-                few = n + percent * -n // 100 + 1 if n else 0
-                rows.append((_set_id(shingles), n, shingles[np.argsort(rare, kind="stable")[:few]].view(np.int64),
-                             _group_counts(shingles)))
-            yield _batch([*batch.columns[:2], *zip(*rows)], ["number", "doc_id", "set_id", "n_shingles", "rarest", "counts"])
+            rows = [(_set_id(shingles), len(shingles), stretch_keys(shingles, percent), _group_counts(shingles))
+                    for _, shingles in _sets(batch, size)]
+            yield _batch([*batch.columns[:2], *zip(*rows)], ["number", "doc_id", "set_id", "n_shingles", "keys", "counts"])
 
     return docs.select("number", "doc_id", "text").mapInArrow(
-        collect, "number long, doc_id long, set_id long, n_shingles long, rarest array<long>, counts array<long>")
+        collect, "number long, doc_id long, set_id long, n_shingles long, keys array<long>, counts array<long>")
 
 
 def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.list_(pa.int64()) if n in ("rarest", "shingles", "counts") else pa.int64() for n in names]
+    kinds = [pa.list_(pa.int64()) if n in ("keys", "shingles", "counts") else pa.int64() for n in names]
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k)
                                        for c, k in zip(columns, kinds)], names)
 
@@ -134,18 +120,9 @@ def whole_sets(docs: DataFrame, size: int) -> DataFrame:
         collect, ", ".join(f"{c} long" for c in names) + ", shingles array<long>")
 
 
-def families(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``family`` of sets that a chain of shared shingles among the ``rarest``
-    connects with another one.
-
-    Similar sets differ little in size, so a shingle links only sets whose sizes lie in the same
-    or in neighbouring ranges.
-    """
-    sets = sets.select("set_id", "n_shingles", "rarest").dropDuplicates(["set_id"])
-    size_range = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100) + 1e-9)
-    keys = sets.select("set_id", F.explode(F.array(size_range, size_range + 1)).alias("size_range"), "rarest")
-    keys = keys.select("set_id", "size_range", F.explode("rarest").alias("shingle")).select(
-        "set_id", F.xxhash64("shingle", "size_range").alias("key"))
+def families(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``family`` of sets that a chain of common ``keys`` connects with another one."""
+    keys = sets.dropDuplicates(["set_id"]).select("set_id", F.explode("keys").alias("key"))
     centre = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
     edges = keys.select("set_id", centre.alias("centre")).filter("set_id != centre").distinct()
     return connected_components(edges).toDF("set_id", "family")
@@ -271,12 +248,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     other equal texts. Other columns are ignored.
     """
     docs = numbered(docs).select("number", F.col("doc_id").cast("long"), "text")
-    table = written(rarest_shingles(docs, size, percent), "rarest-shingles")
+    table = written(outlines(docs, size, percent), "outlines")
     sets = table.filter("set_id is not null")
     # One document stands for each set that may be similar to others.
     members = sets.groupBy("set_id").agg(F.min(F.struct("number", "n_shingles", "counts")).alias("one"))
     members = members.select("set_id", "one.number", F.col("one.n_shingles").alias("n"), "one.counts")
-    near = written(members.join(families(sets, percent), "set_id"), "families")
+    near = written(members.join(families(sets.select("set_id", "keys")), "set_id"), "families")
     parts = near.groupBy("family").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
     possible = connected_components(join_cells(near.join(parts, "family"), "counts", join_possible, percent))
     members = near.select("set_id", "number", "n").join(possible.toDF("set_id", "family"), "set_id")

@@ -235,6 +235,23 @@ def test_similar_groups_match_brute_force(docs, odd_docs, empty, size, percent):
     assert similar_texts.one_of_each_group(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_stretch(percent):
+    draw = np.random.default_rng(7)
+    for n in [*range(1, 60), 200, 1_000, 5_000]:
+        for _ in range(20):
+            # As many shingles as possible differ: some are missing on either side.
+            lost = draw.integers(0, n - -(-percent * n // 100) + 1)
+            shared = n - lost
+            added = max(0, 100 * shared // percent - n)
+            values = np.unique(draw.integers(0, 2**64, n + added, dtype=np.uint64))
+            draw.shuffle(values)
+            one, other = np.sort(values[:n]), np.sort(np.concatenate([values[:shared], values[n:]]))
+            assert 100 * shared >= percent * len(values)
+            keys = [similar_texts.stretch_keys(x, percent) for x in (one, other)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).selectExpr("id + 1 as a", "id as b").union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.node: r.component for r in components.connected_components(chain).collect()}
