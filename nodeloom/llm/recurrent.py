@@ -24,6 +24,7 @@ _FEWEST_STREAMS, _MOST_STREAMS, _STREAM_WORDS = 8, 256, 2500
 _SHAPES = {
     "word_gates": (WORDS, 3 * HIDDEN), "recurrence": (HIDDEN, 3 * HIDDEN), "class_weights": (HIDDEN, CLASSES),
     "class_bias": (CLASSES,), "word_weights": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+_ALL = slice(None)
 _SIZE = sum(math.prod(shape) for shape in _SHAPES.values())
 
 
@@ -68,29 +69,32 @@ class RecurrentModel:
 
     def log_chances(self, states: np.ndarray, words: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Natural log of each word's probability after its state. With ``gradient``, the loss's
-        gradients by the output layers and by the states are put there."""
+        gradients by the output layers and by the states are put there; see ``Learner``."""
         classes, places = words // CLASS_WORDS, words % CLASS_WORDS
         rows = np.arange(len(words))
         logs = _log_softmax(states @ self.class_weights + self.class_bias)
         out = logs[rows, classes]
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        present = np.flatnonzero(np.diff(ends))
         if gradient is not None:
             error = np.exp(logs)
             error[rows, classes] -= 1
-            gradient.update(class_weights=states.T @ error, class_bias=error.sum(0),
-                            word_weights=np.zeros_like(self.word_weights),
-                            word_bias=np.zeros_like(self.word_bias), states=error @ self.class_weights.T)
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(ends)):
+            by_weights = np.empty((len(present), HIDDEN, CLASS_WORDS), np.float32)
+            by_bias = np.empty((len(present), CLASS_WORDS), np.float32)
+            gradient.update(class_weights=(_ALL, states.T @ error), class_bias=(_ALL, error.sum(0)),
+                            word_weights=(present, by_weights), word_bias=(present, by_bias))
+            by_state = gradient["states"] = error @ self.class_weights.T
+        for n, c in enumerate(present):
             at = order[ends[c]:ends[c + 1]]
             logs = _log_softmax(states[at] @ self.word_weights[c] + self.word_bias[c])
             out[at] += logs[np.arange(len(at)), places[at]]
             if gradient is not None:
                 error = np.exp(logs)
                 error[np.arange(len(at)), places[at]] -= 1
-                gradient["word_weights"][c] = states[at].T @ error
-                gradient["word_bias"][c] = error.sum(0)
-                gradient["states"][at] += error @ self.word_weights[c].T
+                by_weights[n] = states[at].T @ error
+                by_bias[n] = error.sum(0)
+                by_state[at] += error @ self.word_weights[c].T
         return out
 
     def score(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -130,11 +134,14 @@ class Learner:
 
     All of it is one array, ``state``, so that learners that saw different texts can be averaged.
     The last entry's gradient is always 1; its means tell how far the others have filled up.
+    A gradient is a pair of the rows that it is for and its values there: a step touches only
+    the words and classes that occur in its window.
     """
 
     def __init__(self, state: np.ndarray):
         self.state = state
-        self.model = RecurrentModel(*_views(state[0]))
+        self.parts = dict(zip(_SHAPES, zip(*map(_views, state))))
+        self.model = RecurrentModel(*(values for values, _, _ in self.parts.values()))
 
     @classmethod
     def start(cls, counts: np.ndarray) -> Learner:
@@ -168,20 +175,21 @@ class Learner:
             hidden, parts = self.model.step(row, hidden)
             states.append(hidden)
             kept.append(parts)
-        gradient: dict[str, np.ndarray] = {}
+        gradient: dict = {}
         self.model.log_chances(np.concatenate(states), wanted.ravel(), gradient)
         by_state = gradient.pop("states").reshape(len(given), -1, HIDDEN)
         _back(self.model, kept, by_state, gradient)
-        g = np.concatenate([*(gradient[name].ravel() for name in _SHAPES), [wanted.size]], dtype=np.float32)
-        g /= np.float32(wanted.size)
-        values, means, squares = self.state
-        means += np.float32(0.1) * (g - means)
-        squares += np.float32(0.01) * (g * g - squares)
-        step = np.sqrt(squares)
-        step += np.float32(1e-6)
-        np.divide(means, step, out=step)
-        step *= np.float32(rate * np.sqrt(squares[-1]) / means[-1])
-        values -= step
+        filled = self.state[1:, -1]
+        filled += np.array([0.1, 0.01], np.float32) * (1 - filled)
+        speed = np.float32(rate * np.sqrt(filled[1]) / filled[0])
+        for name, (rows, g) in gradient.items():
+            values, means, squares = self.parts[name]
+            g = g / np.float32(wanted.size)
+            mean, square = means[rows], squares[rows]
+            mean += np.float32(0.1) * (g - mean)
+            square += np.float32(0.01) * (g * g - square)
+            means[rows], squares[rows] = mean, square
+            values[rows] -= speed * mean / (np.sqrt(square) + np.float32(1e-6))
         return hidden
 
 
@@ -201,8 +209,7 @@ def train(texts: list[np.ndarray], counts: np.ndarray, passes: int = 4, rate: fl
 
 def _back(model: RecurrentModel, kept: list[tuple], by_state: np.ndarray, gradient: dict) -> None:
     """Carry the gradients by the states back through the window's steps."""
-    gradient["word_gates"] = np.zeros_like(model.word_gates)
-    gradient["recurrence"] = np.zeros_like(model.recurrence)
+    by_recurrence = np.zeros_like(model.recurrence)
     later = np.zeros_like(by_state[0])
     given, by_given = [], []
     for (words, before, keep, reset, new, past), own in zip(reversed(kept), by_state[::-1]):
@@ -213,9 +220,10 @@ def _back(model: RecurrentModel, kept: list[tuple], by_state: np.ndarray, gradie
         given.append(words)
         by_given.append(np.concatenate([by_keep, by_reset, by_new], axis=1))
         gates = np.concatenate([by_keep, by_reset, by_new * reset], axis=1)
-        gradient["recurrence"] += before.T @ gates
+        by_recurrence += before.T @ gates
         later = (error * keep + gates @ model.recurrence.T) * (words != START)[:, None]
     words = np.concatenate(given)
     order = np.argsort(words, kind="stable")
     first = np.flatnonzero(np.diff(words[order], prepend=-1))
-    gradient["word_gates"][words[order[first]]] = np.add.reduceat(np.concatenate(by_given)[order], first)
+    gradient["recurrence"] = _ALL, by_recurrence
+    gradient["word_gates"] = words[order[first]], np.add.reduceat(np.concatenate(by_given)[order], first)
