@@ -274,10 +274,12 @@ def one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     Of each group the row with the smallest ``doc_id`` stays. All texts without words stay.
     """
-    docs_numbered = numbered(docs)
+    own = {c: c if c in ("doc_id", "text") else f"own_{c}" for c in docs.columns}
+    docs_numbered = numbered(docs.withColumnsRenamed(own))
     groups = similar_groups(docs_numbered.select(F.col("number").alias("doc_id"), "text"), size, percent)
     gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("number"))
-    return docs_numbered.join(gone, "number", "left_anti").select(docs.columns)
+    return docs_numbered.join(gone, "number", "left_anti").select(
+        [F.col(name).alias(c) for c, name in own.items()])
 
 
 def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

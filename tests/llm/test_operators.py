@@ -235,6 +235,13 @@ def test_similar_groups_match_brute_force(docs, odd_docs, empty, size, percent):
     assert similar_texts.one_of_each_group(empty).count() == 0
 
 
+def test_one_of_each_group_keeps_columns_of_any_name(spark):
+    rows = [(1, "a b c d e f", 7), (2, "a b c d e f", 8), (3, None, 9), (3, "g h", None)]
+    kept = similar_texts.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, number long"))
+    assert kept.columns == ["doc_id", "text", "number"]
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]}
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_stretch(percent):
     draw = np.random.default_rng(7)
