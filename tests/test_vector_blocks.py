@@ -40,3 +40,18 @@ def test_copies_of_rows_grow_with_large_blocks_only(spark):
     blocks = vector_blocks.count_blocks(10**6, similarity.DEFAULT_BLOCK_ROWS)
     parts = vector_blocks.count_blocks(10**6, similarity.PASSING_BLOCKS * similarity.DEFAULT_BLOCK_ROWS, few=2)
     assert vector_blocks.cross_tasks(queries, candidates, blocks, parts).count() <= 18 * 30_000
+
+
+def test_mutual_neighbours_read_the_index_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(word):
+        reads.add(1)
+        return word
+
+    rows = [("a", ["b", "c"], [0.9, 0.5]), ("b", ["a"], [0.9]), ("c", ["b"], [0.1]), ("d", [], [])]
+    index = spark.createDataFrame(rows, "id string, sim_id array<string>, sim_score array<double>")
+    found = similarity.mutual_neighbours(index.select(counted("id").alias("id"), "sim_id", "sim_score"))
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 0.9)]
+    assert reads.value == 4
