@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -232,6 +231,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     without an id come last; among rows that share one, or have none, those whose texts have the
     smaller hash are earlier, and of equal rows one is.
     """
+    return _cut_repeats(docs, length, readable=False)
+
+
+def _cut_repeats(docs: DataFrame, length: int, readable: bool) -> DataFrame:
+    """See ``remove_repeats``. If ``readable``, ``text`` is what is left, and ``kept`` stays empty.
+
+    One step does it all, since each further Python step in a task has a process of its own, which
+    keeps its memory for later tasks.
+    """
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     others = F.struct(*(c for c in names if c != "text")).alias("own")
     docs = numbered(docs.select(others, "doc_id", "text")).filter(F.col("number").isNotNull()).select(
@@ -243,17 +251,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                rows = []
+                rows, texts = [], []
                 for text, starts, ns in zip(*part.columns[1:]):
                     data = (text.as_py() or "").encode()
                     spans = covered_spans(starts.values.to_numpy(), ns.values.to_numpy(), length) \
                         if starts.is_valid else np.zeros((0, 2), np.int64)
                     edges = [0, *spans.ravel().tolist(), len(data)]
                     kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                    rows.append((kept, len(data), len(data) - len(kept), len(spans)))
+                    if readable:
+                        texts.append(kept.decode("utf-8", "ignore") if len(spans) else text.as_py())
+                    rows.append((b"" if readable else kept, len(data), len(data) - len(kept), len(spans)))
                 kept, *counts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
+                    [part.column(0), pa.array(texts, part.column(1).type) if readable else part.column(1),
+                     pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
                     ["own", "text", "kept", "n_bytes", "n_removed", "n_spans"])
 
     zero = F.lit(0).cast("long")
@@ -269,13 +280,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Characters that a cut leaves incomplete go too. Texts without repeats stay as they are.
     """
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    left = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return (remove_repeats(docs, length).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-            .withColumn("text", left).select(docs.columns))
+    cut = _cut_repeats(docs, length, readable=True)
+    return cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))).select(docs.columns)
 
 
 def clean_document_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,6 +183,20 @@ def test_repeats_match_brute_force(docs, odd_docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_texts_lose_repeats_in_one_python_step(docs, capsys):
+    cut = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    expected = {i: bytes(r.kept).decode("utf-8", "ignore") if r.n_removed else r.text
+                for i, r in cut.items() if not r.n_removed or r.n_removed < r.n_bytes}
+    left = repeats.without_repeats(docs)
+    assert {r.doc_id: r.text for r in left.collect()} == expected
+    assert any(r.n_removed for r in cut.values()) and left.columns == docs.columns
+    capsys.readouterr()
+    left.explain()
+    plan = capsys.readouterr().out
+    # Each further step would keep a process of its own, with its memory.
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+
+
 def test_document_scores(docs, empty):
     training = docs.filter("doc_id % 3 != 0")
     tokens = lambda t: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
