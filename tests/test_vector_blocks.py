@@ -55,3 +55,24 @@ def test_mutual_neighbours_read_the_index_once(spark):
     found = similarity.mutual_neighbours(index.select(counted("id").alias("id"), "sim_id", "sim_score"))
     assert [tuple(r) for r in found.collect()] == [("a", "b", 0.9)]
     assert reads.value == 4
+
+
+def test_search_copies_no_vectors_and_equals_brute_force(spark, capsys, monkeypatch):
+    monkeypatch.setattr(similarity, "PART_BYTES", 8 * 3 * 400)  # three parts of candidates
+    draw = np.random.default_rng(5)
+    m = draw.integers(-2, 3, (1200, 3)).astype(float)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(m.tolist())], "id long, vector array<double>")
+    barred = [(i, int(j)) for i in range(0, 1200, 7) for j in draw.choice(1200, 300, replace=False)]
+    pairs = similarity.topk_pairs(vectors, vectors, 9, qid="id", qvec="vector", cid="id", cvec="vector",
+                                  barred=spark.createDataFrame(barred, "qid long, cid long"))
+    unit = vector_blocks.matrix(pa.array(m.tolist()))
+    keys = np.round(unit @ unit.T, 12)
+    np.fill_diagonal(keys, -np.inf)
+    keys[tuple(np.array(barred).T)] = -np.inf
+    expected = np.argsort(-keys, axis=1, kind="stable")[:, :9]
+    found = {(r.qid, r.rank): r.cid for r in pairs.collect()}
+    assert found == {(i, rank + 1): int(j) for i, row in enumerate(expected) for rank, j in enumerate(row)}
+    capsys.readouterr()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "explode" not in plan
