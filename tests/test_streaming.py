@@ -120,3 +120,19 @@ def test_stream_from_a_table_folder(spark):
         os.path.join(landing, "graph_edges.parquet"))
     out = jobs.stream_pair_weights(spark, landing, max_files_per_trigger=1)
     assert diff_rows(out, graph_jobs.MERGE_PARALLEL_EDGES_SQL, src)["equal"]
+
+
+def test_a_written_version_leaves_no_shuffle_files(spark, tmp_path):
+    import time
+
+    from nodeloom.streaming.store import VersionedTable
+
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffled()
+    VersionedTable(spark, str(tmp_path)).commit(spark.range(1000).groupBy("id").count(), 0)
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
