@@ -296,3 +296,20 @@ def test_posting_lists_find_the_nearest(spark):
         hits += len(best & {r.vec_id for r in found if r.query_id == query})
     assert hits >= 0.9 * 400
     assert posting_lists.search(frame.limit(0)).count() == 0
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    import time
+
+    from nodeloom.llm.tables import written
+
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffled()
+    written(spark.range(1000).groupBy("id").count(), "counts")
+    for _ in range(50):
+        left = shuffled() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
