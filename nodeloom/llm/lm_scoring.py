@@ -26,6 +26,8 @@ from nodeloom.session import read_table
 KNOWN_WORDS = 500_000
 PARTS = 6
 WORDS_AT_ONCE = 1_000_000
+# Words of a part that are worth a learner of their own, whose state has to be sent on.
+LEAST_WORDS = 250_000
 
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0)
@@ -128,10 +130,11 @@ def fit(docs: DataFrame, table: WordTable) -> RecurrentModel:
 
     The texts are learned in ``PARTS`` parts. For each, every task goes on from the common state
     with its own texts; then the states are averaged in a tree, so that the driver receives few
-    of them however many tasks there are.
+    of them however many tasks there are. Many small files are read by few tasks.
     """
     context = docs.sparkSession.sparkContext
     numbered = written(_number(docs, table), "numbered-words")
+    learners = max(1, table.tokens // (PARTS * LEAST_WORDS))
     state = Learner.start(table.model_counts()).state
     for part in range(PARTS):
         shared = context.broadcast(state)
@@ -150,11 +153,12 @@ def fit(docs: DataFrame, table: WordTable) -> RecurrentModel:
             if words + size:
                 yield pa.record_batch({"words": pa.array([words + size]), "state": pa.array([learner.state.tobytes()])})
 
-        learned = numbered.filter(F.col("part") == part).select("numbers").mapInArrow(learn, "words long, state binary")
+        texts = numbered.filter(F.col("part") == part).select("numbers").coalesce(learners)
+        learned = texts.mapInArrow(learn, "words long, state binary")
         states = learned.rdd.map(lambda r: (r["words"], np.frombuffer(r["state"], np.float32).reshape(3, -1)))
         words, found = states.treeAggregate((0, None), _average, _average, depth=3)
         state = found if words else state
-        shared.unpersist()
+        shared.destroy()
     return Learner(state.copy()).model
 
 

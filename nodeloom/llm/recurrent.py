@@ -25,16 +25,30 @@ _SHAPES = {
     "word_gates": (WORDS, 3 * HIDDEN), "recurrence": (HIDDEN, 3 * HIDDEN), "class_weights": (HIDDEN, CLASSES),
     "class_bias": (CLASSES,), "word_weights": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
 _ALL = slice(None)
+# Powers of e up to this, and sums of them, are far from the limits of 32-bit floats.
+_SAFE_POWER = 40
 _SIZE = sum(math.prod(shape) for shape in _SHAPES.values())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    """Computed in place."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _softmax(x: np.ndarray, chosen: np.ndarray, error: bool) -> np.ndarray:
+    """The log of each row's probability of its ``chosen`` column. With ``error``, ``x`` becomes the
+    loss's gradient by it, else its values are lost."""
+    rows = np.arange(len(x))
+    if len(x) and max(x.max(), -x.min()) > _SAFE_POWER:
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[rows, chosen]
+    total = np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype)
+    if error:
+        x *= (1 / total)[:, None]
+        x[rows, chosen] -= 1
+    return picked - np.log(total)
 
 
 @dataclass
@@ -61,40 +75,45 @@ class RecurrentModel:
 
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state for each row, and what its gradient needs."""
-        given, past = self.word_gates[words], state @ self.recurrence
+        given, past = self.word_gates.take(words, axis=0), state @ self.recurrence
         gates = _sigmoid(given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
+        new = reset * past[:, 2 * HIDDEN:]
+        new += given[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
         return new + keep * (state - new), (words, state, keep, reset, new, past[:, 2 * HIDDEN:])
 
     def log_chances(self, states: np.ndarray, words: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Natural log of each word's probability after its state. With ``gradient``, the loss's
         gradients by the output layers and by the states are put there; see ``Learner``."""
-        classes, places = words // CLASS_WORDS, words % CLASS_WORDS
-        rows = np.arange(len(words))
-        logs = _log_softmax(states @ self.class_weights + self.class_bias)
-        out = logs[rows, classes]
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        order = np.argsort((words // CLASS_WORDS).astype(np.uint8), kind="stable")
+        states, classes, places = states[order], words[order] // CLASS_WORDS, words[order] % CLASS_WORDS
+        learning = gradient is not None
+        error = states @ self.class_weights
+        error += self.class_bias
+        logs = _softmax(error, classes, learning)
+        ends = np.searchsorted(classes, np.arange(CLASSES + 1))
         present = np.flatnonzero(np.diff(ends))
-        if gradient is not None:
-            error = np.exp(logs)
-            error[rows, classes] -= 1
+        if learning:
             by_weights = np.empty((len(present), HIDDEN, CLASS_WORDS), np.float32)
             by_bias = np.empty((len(present), CLASS_WORDS), np.float32)
             gradient.update(class_weights=(_ALL, states.T @ error), class_bias=(_ALL, error.sum(0)),
                             word_weights=(present, by_weights), word_bias=(present, by_bias))
-            by_state = gradient["states"] = error @ self.class_weights.T
+            by_state = error @ self.class_weights.T
         for n, c in enumerate(present):
-            at = order[ends[c]:ends[c + 1]]
-            logs = _log_softmax(states[at] @ self.word_weights[c] + self.word_bias[c])
-            out[at] += logs[np.arange(len(at)), places[at]]
-            if gradient is not None:
-                error = np.exp(logs)
-                error[np.arange(len(at)), places[at]] -= 1
-                by_weights[n] = states[at].T @ error
-                by_bias[n] = error.sum(0)
+            at = slice(ends[c], ends[c + 1])
+            error = states[at] @ self.word_weights[c]
+            error += self.word_bias[c]
+            logs[at] += _softmax(error, places[at], learning)
+            if learning:
+                np.matmul(states[at].T, error, out=by_weights[n])
+                error.sum(0, out=by_bias[n])
                 by_state[at] += error @ self.word_weights[c].T
+        out = np.empty_like(logs)
+        out[order] = logs
+        if learning:
+            gradient["states"] = np.empty_like(by_state)
+            gradient["states"][order] = by_state
         return out
 
     def score(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -209,21 +228,34 @@ def train(texts: list[np.ndarray], counts: np.ndarray, passes: int = 4, rate: fl
 
 def _back(model: RecurrentModel, kept: list[tuple], by_state: np.ndarray, gradient: dict) -> None:
     """Carry the gradients by the states back through the window's steps."""
-    by_recurrence = np.zeros_like(model.recurrence)
+    steps, streams = by_state.shape[:2]
+    by_given, by_past = np.empty((2, steps, streams, 3 * HIDDEN), np.float32)
     later = np.zeros_like(by_state[0])
-    given, by_given = [], []
-    for (words, before, keep, reset, new, past), own in zip(reversed(kept), by_state[::-1]):
-        error = own + later
-        by_new = error * (1 - keep) * (1 - new ** 2)
-        by_keep = error * (before - new) * keep * (1 - keep)
-        by_reset = by_new * past * reset * (1 - reset)
-        given.append(words)
-        by_given.append(np.concatenate([by_keep, by_reset, by_new], axis=1))
-        gates = np.concatenate([by_keep, by_reset, by_new * reset], axis=1)
-        by_recurrence += before.T @ gates
-        later = (error * keep + gates @ model.recurrence.T) * (words != START)[:, None]
-    words = np.concatenate(given)
-    order = np.argsort(words, kind="stable")
-    first = np.flatnonzero(np.diff(words[order], prepend=-1))
-    gradient["recurrence"] = _ALL, by_recurrence
-    gradient["word_gates"] = words[order[first]], np.add.reduceat(np.concatenate(by_given)[order], first)
+    for at in reversed(range(steps)):
+        words, before, keep, reset, new, past = kept[at]
+        by_keep, by_reset, by_new = np.split(by_given[at], 3, axis=1)
+        error = by_state[at] + later
+        rest = error * (1 - keep)
+        by_keep[:] = rest * keep * (before - new)
+        by_new[:] = rest * (1 - new * new)
+        by_reset[:] = by_new * past * reset * (1 - reset)
+        by_past[at] = by_given[at]
+        by_past[at, :, 2 * HIDDEN:] *= reset
+        later = (error * keep + by_past[at] @ model.recurrence.T) * (words != START)[:, None]
+    words, before = (np.concatenate([parts[n] for parts in kept]) for n in range(2))
+    gradient["recurrence"] = _ALL, np.matmul(before.reshape(steps, streams, -1).transpose(0, 2, 1), by_past).sum(0)
+    gradient["word_gates"] = _sums_by_word(words, by_given.reshape(-1, 3 * HIDDEN))
+
+
+def _sums_by_word(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words, in order, and the sum of each one's rows."""
+    order = np.argsort(words.astype(np.int16), kind="stable")
+    words, rows = words[order], rows.take(order, axis=0)
+    begins = np.flatnonzero(np.diff(words, prepend=-1))
+    sizes = np.diff(begins, append=len(words))
+    sums = rows.take(begins, axis=0)
+    # Most words occur once and have nothing to add up.
+    often = sizes > 1
+    if often.any():
+        sums[often] = np.add.reduceat(rows[np.repeat(often, sizes)], np.cumsum(sizes[often]) - sizes[often])
+    return words[begins], sums

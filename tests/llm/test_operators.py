@@ -231,6 +231,22 @@ def test_recurrent_model_learns_from_every_document(spark):
     assert trained.score(numbers, begins)[0] > untrained.score(numbers, begins)[0] / 4
 
 
+def test_recurrent_model_learns_from_many_small_files(spark):
+    """Texts that lie in many files are learned by few tasks, as the average of many short lessons teaches little."""
+    text = "a b c d e f g h " * 5
+    rows = spark.range(3000).selectExpr(f"'{text}' as text").repartition(40)
+    table = lm_scoring.WordTable.collect(lm_scoring.count_words(rows))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100000")
+    try:
+        trained = lm_scoring.fit(rows, table)
+    finally:
+        spark.conf.set(name, before)
+    _, words, begins = next(lm_scoring._tokens(pa.record_batch({"text": pa.array([text])})))
+    assert trained.score(table.find(words)[1], begins)[0] > -len(words)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_groups_match_brute_force(docs, odd_docs, empty, size, percent):
     sets = {}
