@@ -52,27 +52,29 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield apart, starts, hashes, first + np.searchsorted(bounds, starts, side="right") - 1, pieces
 
 
-def _windows(words: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
-    """A row for each word: its hash and those of the words that follow it in its piece."""
-    rows = np.full((len(words), longest), PADDING, np.uint64)
-    rows[:, 0] = words
-    for k in range(1, longest):
-        inside = pieces[k:] == pieces[:-k]
-        rows[:len(words) - k, k][inside] = words[k:][inside]
-    return rows
-
-
-def _merged(langs: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal windows of one language as one row, ordered by their first words, which compresses well."""
+def _count_windows(langs: np.ndarray, words: np.ndarray, pieces: np.ndarray,
+                   longest: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Language, hashes and number of all different windows: each word with those that follow it in its piece.
+
+    They are ordered by their first words, which compresses well. Only different windows are ever spelled out.
+    """
+    def following(at: np.ndarray | slice, k: int) -> np.ndarray:
+        """The words ``k`` places after those ``at``, or padding."""
+        later = np.full(len(words), PADDING, np.uint64)
+        np.copyto(later[:len(words) - k], words[k:], where=pieces[k:] == pieces[:len(words) - k])
+        return later[at]
+
     key = langs.view(np.uint64)
-    for k in range(windows.shape[1]):
-        key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + windows[:, k])
+    for k in range(longest):
+        key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + following(slice(None), k))
     order = np.argsort(key)
-    begins = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])) if len(key) else order
-    sums = np.add.reduceat(counts[order], begins) if len(key) else counts
-    one = order[begins]
-    by_word = np.lexsort((windows[one, 1 % windows.shape[1]], windows[one, 0]))
-    return langs[one][by_word], windows[one][by_word], sums[by_word]
+    key = key[order]
+    begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    counts, one = np.diff(begins, append=len(key)), order[begins]
+    del key, order, begins
+    by_word = np.lexsort((following(one, 1 % longest), words[one]))
+    one = one[by_word]
+    return langs[one], [following(one, k) for k in range(longest)], counts[by_word]
 
 
 def count_windows(docs: DataFrame, longest: int) -> DataFrame:
@@ -80,24 +82,27 @@ def count_windows(docs: DataFrame, longest: int) -> DataFrame:
     names = [f"w{k + 1}" for k in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last_piece = [], 0, 0
 
         def merged() -> Iterator[pa.RecordBatch]:
-            langs, windows, counts = _merged(*map(np.concatenate, zip(*held)))
+            columns = [np.concatenate(column) for column in zip(*held)]
+            held.clear()
+            langs, windows, counts = _count_windows(*columns, longest)
+            del columns
             for at in range(0, len(langs), 100_000):
                 part = slice(at, at + 100_000)
-                columns = [pa.array(np.ascontiguousarray(windows[part, k]).view(np.int64)) for k in range(longest)]
-                yield pa.record_batch([pa.array(langs[part]), *columns, pa.array(counts[part])], ["lang", *names, "n"])
+                columns = [pa.array(column[part].view(np.int64)) for column in (langs, *windows, counts)]
+                yield pa.record_batch(columns, ["lang", *names, "n"])
 
         for batch in batches:
             row_langs = batch["lang"].to_numpy()
             for _, _, words, rows, pieces in _words(batch):
-                if len(words):
-                    held.append((row_langs[rows], _windows(words, pieces, longest), np.ones(len(words), np.int64)))
-                    size += len(words)
-                if size >= HELD_WINDOWS:
+                if held and size + len(words) > HELD_WINDOWS:
                     yield from merged()
-                    held, size = [], 0
+                    size = 0
+                if len(words):
+                    held.append((row_langs[rows], words, pieces + last_piece))
+                    size, last_piece = size + len(words), last_piece + int(pieces[-1]) + 1
         if held:
             yield from merged()
 

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from nodeloom.llm import phrases
@@ -63,3 +65,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
     rows = [("en", [1], big), ("en", [2], big + 1), ("en", [1, 2], big - 1)]
     counts = spark.createDataFrame(rows, "lang string, phrase array<long>, n long")
     assert phrases.weakest_cuts(counts, 10).first().score == 10**6 * (big - 1) ** 2 // (big * (big + 1))
+
+
+def test_counting_windows_takes_little_memory():
+    n = 200_000
+    words = np.random.default_rng(3).integers(1, 2**63, n, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        langs, windows, counts = phrases._count_windows(np.zeros(n, np.int64), words, np.arange(n) // 9, 3)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(langs) == len(windows[2]) == counts.sum() == n
+    assert most < 100 * n
